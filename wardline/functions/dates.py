@@ -18,7 +18,7 @@ def parse_dmy(text: Column) -> Column:
     The year is taken as written (``1-1-25`` is year 25). Impossible calendar
     dates such as 31-02-2025 give null because the parser is strict.
     """
-    return F.when(text.rlike(DMY_SHAPE), F.try_to_date(text, F.lit("d-M-y")))
+    return F.when(text.rlike(DMY_SHAPE), F.try_to_date(text, "d-M-y"))
 
 
 def utc_date(ts: Column) -> Column:
