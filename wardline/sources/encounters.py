@@ -28,7 +28,7 @@ def raw_with_arrival(df: DataFrame) -> DataFrame:
     """The eleven required columns plus ``loaded_at`` (null when the extract has none)."""
     base = require_columns(df)
     if LOADED_AT in df.columns:
-        return base.withColumn(LOADED_AT, df[LOADED_AT])
+        return df.select(*RAW_COLUMNS, LOADED_AT)
     return base.withColumn(LOADED_AT, F.lit(None).cast("timestamp"))
 
 
