@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType
 
-# Leading or trailing characters of Unicode category Zs (space, no-break
-# space and the like). Tabs and newlines are not Zs and stay.
-_OUTER_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+# Every character of Unicode category Zs (space, no-break space, the
+# typographic spaces and the like), derived from the category itself. Tabs
+# and newlines are not in Zs.
+SPACE_SEPARATORS = "".join(chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) == "Zs")
 
 
 def strip_spaces(col: Column) -> Column:
-    """Remove leading and trailing Unicode space separators (category Zs)."""
-    return F.regexp_replace(col, _OUTER_SPACES, "")
+    """Remove leading and trailing Unicode space separators (category Zs).
+
+    A character-set trim, not a regular expression, so it stays cheap inside
+    generated code.
+    """
+    return F.trim(col, F.lit(SPACE_SEPARATORS))
 
 
 def as_text(col: Column, dtype: DataType | None = None) -> Column:

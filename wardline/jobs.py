@@ -42,6 +42,11 @@ def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_run(spark, data_dir).gold
 
 
+def _measure_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold for measures that do not read encounter IDs (skips ID repair)."""
+    return cleaning_run(spark, data_dir).gold_for_measures
+
+
 def _flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return readmission.readmission_flags(_gold(spark, data_dir))
 
@@ -164,7 +169,7 @@ def derived_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def admission_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning_run(spark, data_dir).enriched.select(
+    return cleaning_run(spark, data_dir).admission_audit.select(
         "encounter_id", "patient_id", "encounter_type_final", "is_admitted_clean", "is_admitted_inconsistent_flag"
     )
 
@@ -228,7 +233,7 @@ def gold_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- KPIs --------------------------------------------------------------------------------
 def _kpi(spark: SparkSession, data_dir: str, fn) -> DataFrame:
-    return fn(_gold(spark, data_dir))
+    return fn(_measure_gold(spark, data_dir))
 
 
 def kpi_total_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +273,7 @@ def kpi_top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _kpi(spark, data_dir, kpis.readmission_rate)
+    return kpis.readmission_rate(_gold(spark, data_dir))
 
 
 def kpi_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,35 +320,35 @@ def readmissions_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- reports -----------------------------------------------------------------------------
 def department_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.department_share(_gold(spark, data_dir))
+    return reports.department_share(_measure_gold(spark, data_dir))
 
 
 def acuity_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.acuity_by_department(_gold(spark, data_dir))
+    return reports.acuity_by_department(_measure_gold(spark, data_dir))
 
 
 def admission_conversion_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.admission_conversion_by_department(_gold(spark, data_dir))
+    return reports.admission_conversion_by_department(_measure_gold(spark, data_dir))
 
 
 def emergency_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.emergency_weekday_profile(_gold(spark, data_dir))
+    return reports.emergency_weekday_profile(_measure_gold(spark, data_dir))
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_activity(_gold(spark, data_dir))
+    return reports.daily_activity(_measure_gold(spark, data_dir))
 
 
 def daily_bed_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_bed_census(_gold(spark, data_dir))
+    return reports.daily_bed_census(_measure_gold(spark, data_dir))
 
 
 def los_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.los_distribution(_gold(spark, data_dir))
+    return reports.los_distribution(_measure_gold(spark, data_dir))
 
 
 def los_by_department_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.los_by_department_diagnosis(_gold(spark, data_dir))
+    return reports.los_by_department_diagnosis(_measure_gold(spark, data_dir))
 
 
 def long_stay_tail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,7 +361,7 @@ def monthly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.department_monthly_kpis(_gold(spark, data_dir))
+    return reports.department_monthly_kpis(_measure_gold(spark, data_dir))
 
 
 def patient_encounter_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,19 +370,19 @@ def patient_encounter_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_attenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.frequent_attenders(_gold(spark, data_dir))
+    return reports.frequent_attenders(_measure_gold(spark, data_dir))
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_distinct_patients(_gold(spark, data_dir))
+    return reports.approx_distinct_patients(_measure_gold(spark, data_dir))
 
 
 def approx_los_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_los_percentiles(_gold(spark, data_dir))
+    return reports.approx_los_percentiles(_measure_gold(spark, data_dir))
 
 
 def approx_median_los_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_median_los_by_department(_gold(spark, data_dir))
+    return reports.approx_median_los_by_department(_measure_gold(spark, data_dir))
 
 
 # -- profiling and data quality ----------------------------------------------------------

@@ -11,6 +11,7 @@ import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardline.operators import dedup, identity, normalise, publish, rules, standardise
 from wardline.schema import PERIOD_END, PERIOD_START
@@ -62,16 +63,25 @@ class CleaningRun:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        """Valid spells with lookups, placeholders, LOS, admission and eligibility columns."""
-        df = normalise.normalise_categories(self.valid, self.vocab)
+        """Valid spells with lookups, placeholders, LOS, admission and eligibility columns.
+
+        The source admitted flag is not looked up here: silver and gold do
+        not use it, and Spark cannot drop an unused outer join by itself.
+        """
+        df = normalise.normalise_categories(self.valid, self.vocab, admitted=False)
         df = normalise.flag_missing_categories(df)
         df = normalise.impute_categories(df)
         df = rules.recompute_los(df)
         df = rules.flag_los_mismatch(df)
         df = rules.derive_admission(df)
-        df = rules.flag_admission_conflict(df)
         return rules.flag_eligibility(df)
 
+    @cached_property
+    def admission_audit(self) -> DataFrame:
+        """Enriched rows plus the looked-up source flag and its conflict with the type."""
+        df = normalise.normalise_admitted(self.enriched, self.vocab)
+        return rules.flag_admission_conflict(df)
+
     @cached_property
     def business(self) -> DataFrame:
         return dedup.business_rows(self.enriched)
@@ -87,8 +97,13 @@ class CleaningRun:
 
     @cached_property
     def deduplicated(self) -> DataFrame:
-        """One row per business-key group, checkpointed: ID repair reads it twice."""
-        return dedup.deduplicate(self.business).checkpoint(eager=True)
+        """One row per business-key group.
+
+        ID repair reads it twice, split on whether the ID is missing; that
+        test is on a grouping key, so Spark pushes it below the aggregation
+        and each branch aggregates only its own rows.
+        """
+        return dedup.deduplicate(self.business)
 
     # -- repair identifiers ----------------------------------------------------------
     @cached_property
@@ -112,6 +127,16 @@ class CleaningRun:
     def gold(self) -> DataFrame:
         return publish.publish_gold(self.silver, self.start, self.end)
 
+    @cached_property
+    def gold_for_measures(self) -> DataFrame:
+        """Gold rows without ID repair, for measures that never read ``encounter_id``.
+
+        ID repair changes no row, count, date or category, only the ID
+        column, so volume, stay, acuity and category measures skip it.
+        """
+        unkeyed = self.deduplicated.withColumn("encounter_id_clean", F.col("encounter_id"))
+        return publish.publish_gold(publish.publish_silver(unkeyed), self.start, self.end)
+
     def stages(self) -> dict[str, DataFrame]:
         """Every stage by name, for registering as views."""
         return {

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.text import as_text
+from wardline.session import checkpoint_dir
 from wardline.schema import LOADED_AT, RAW_COLUMNS
 
 
@@ -32,6 +33,25 @@ def raw_with_arrival(df: DataFrame) -> DataFrame:
     return base.withColumn(LOADED_AT, F.lit(None).cast("timestamp"))
 
 
+def balance_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the session has cores.
+
+    A small extract written as one Parquet row group is read by a single
+    task, leaving every per-row step serial; Spark would also push later
+    filters below a plain repartition, back into that task. Such an input
+    (small by construction) is repartitioned and checkpointed to the shared
+    checkpoint folder, so later steps read balanced partitions. Large
+    extracts arrive in many splits and pass through unchanged: no shuffle
+    and no copy is added at scale.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    checkpoint_dir(spark)
+    return df.repartition(cores).checkpoint(eager=True)
+
+
 def read_encounters(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     """Read a raw extract by path (or table name when ``fmt`` is ``"table"``).
 
@@ -45,7 +65,7 @@ def read_encounters(spark: SparkSession, source: str, fmt: str = "parquet") -> D
 def read_raw(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     """Read a raw extract keeping ``loaded_at`` for tie order (see :func:`raw_with_arrival`)."""
     df = spark.table(source) if fmt == "table" else spark.read.format(fmt).load(source)
-    return raw_with_arrival(df)
+    return balance_input(raw_with_arrival(df))
 
 
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
