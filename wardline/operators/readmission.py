@@ -12,6 +12,18 @@ from wardline.schema import READMISSION_DAYS
 
 HISTORY_SEQ = "history_seq"
 
+# Order of stays within a patient history.
+HISTORY_ORDER = (
+    "admission_date",
+    "discharge_date",
+    "encounter_id",
+    "encounter_date",
+    "encounter_type",
+    "department",
+    "primary_diagnosis",
+    "severity_level",
+)
+
 
 def eligible_stays(gold: DataFrame) -> DataFrame:
     """Admitted, readmission-eligible gold rows: the stays in patient histories."""
@@ -23,7 +35,9 @@ def readmission_flags(gold: DataFrame, days: int = READMISSION_DAYS, by: Sequenc
 
     A history is one patient's eligible stays (null patients form one
     history; ``by`` columns split histories further, e.g. per year), ordered
-    by admission date, discharge date and encounter ID, nulls last. Adds
+    by admission date, discharge date and encounter ID, nulls last; stays
+    equal on those are further ordered by encounter date, type, department,
+    diagnosis and severity, so the result is fully determined. Adds
     ``history_seq``, ``previous_discharge_date``, ``previous_encounter_id``,
     ``previous_admission_date``, ``gap_days`` (int) and ``is_30d_readmission``
     (0/1). A first stay or an overlapping one (negative gap) gives 0.
@@ -32,11 +46,7 @@ def readmission_flags(gold: DataFrame, days: int = READMISSION_DAYS, by: Sequenc
     ordered = sequence_within(
         eligible_stays(gold),
         [*by, "patient_id"],
-        [
-            F.col("admission_date").asc_nulls_last(),
-            F.col("discharge_date").asc_nulls_last(),
-            F.col("encounter_id").asc_nulls_last(),
-        ],
+        [F.col(c).asc_nulls_last() for c in HISTORY_ORDER],
         seq=HISTORY_SEQ,
         lag={
             "previous_discharge_date": "discharge_date",
