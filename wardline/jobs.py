@@ -16,6 +16,7 @@ from wardline.operators import audit, identity, kpis, profile, readmission, repo
 from wardline.operators.dedup import source_columns
 from wardline.plans import cleaning_job, export, kpi_job
 from wardline.plans.cleaning import CleaningRun
+from wardline.plans.incremental import IncrementalSilver
 from wardline.schema import BUSINESS_KEYS, DATE_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
 from wardline.session import run_dir
 from wardline.sources import encounters, vocabulary
@@ -441,3 +442,19 @@ def encounter_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_yearly_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "silver_by_year")
     return export.silver_yearly_export(cleaning_run(spark, data_dir).silver, f"{out}/silver_encounters")
+
+
+def two_feed_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver over the main extract and the all-text second feed together.
+
+    Both extracts are read with their own schemas, aligned by column name
+    and made text. Silver is first built from the main extract, then the
+    feed is merged in: only the patient-days the feed touches are rebuilt.
+    The result equals a full rebuild over both extracts.
+    """
+    store = IncrementalSilver(spark, run_dir(spark, "two_feed_silver"), code_map(spark, data_dir))
+    main = spark.read.parquet(_path(data_dir, "encounters_raw"))
+    feed = spark.read.parquet(_path(data_dir, "encounters_text_feed"))
+    store.apply(encounters.as_text_extract(main), "main")
+    store.apply(encounters.as_text_extract(feed), "feed")
+    return store.silver()
