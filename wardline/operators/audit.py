@@ -18,7 +18,7 @@ def bronze_row_ids(raw: DataFrame) -> DataFrame:
     offsets, so no single task sees all rows.
     """
     order = [F.col(c).asc_nulls_last() for c in RAW_ORDER_COLUMNS if c in raw.columns]
-    return sequence_within(raw, [], order, seq="bronze_row_id")
+    return sequence_within(raw, [], order, seq="bronze_row_id", materialise_input=False)
 
 
 def cleaning_funnel(spell_flags: DataFrame, deduplicated: DataFrame, start, end) -> DataFrame:

@@ -54,6 +54,7 @@ def sequence_within(
     lag: Mapping[str, str] | None = None,
     ffill: Mapping[str, str] | None = None,
     num_partitions: int | None = None,
+    materialise_input: bool = True,
 ) -> DataFrame:
     """Number rows within groups of ``partition_by`` in ``order_by`` order.
 
@@ -69,6 +70,12 @@ def sequence_within(
     Rows that tie on keys and order are numbered in an unspecified but
     fixed order. The computation is distributed; no group is gathered into
     one task (see the module notes).
+
+    Range partitioning first samples its input, which evaluates the input's
+    whole plan once more. With ``materialise_input`` (the default) the input
+    is checkpointed first, so an expensive upstream (a cleaning flow with
+    joins and aggregations) runs once; pass False when the input is a plain
+    scan that is cheaper to read twice than to copy.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -83,6 +90,8 @@ def sequence_within(
 
     sort_cols = [F.col(k).asc_nulls_last() for k in keys] + list(order_by) + [F.col(_TIE).asc()]
     tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
+    if materialise_input:
+        tagged = tagged.checkpoint(eager=True)
     if num_partitions:
         ranged = tagged.repartitionByRange(num_partitions, *sort_cols)
     else:
