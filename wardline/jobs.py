@@ -458,3 +458,14 @@ def two_feed_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     store.apply(encounters.as_text_extract(main), "main")
     store.apply(encounters.as_text_extract(feed), "feed")
     return store.silver()
+
+
+def data_quality_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source defect rates of valid spells per standard department."""
+    run = cleaning_run(spark, data_dir)
+    return profile.data_quality_by_department(run.admission_audit)
+
+
+def synthetic_id_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of silver encounters that needed a synthetic ID."""
+    return identity.synthetic_id_trend(cleaning_run(spark, data_dir).synthetic)

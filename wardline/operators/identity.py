@@ -70,3 +70,15 @@ def id_collisions(synthetic: DataFrame) -> DataFrame:
         )
         .filter(F.col("rows") >= 2)
     )
+
+
+def synthetic_id_trend(synthetic: DataFrame) -> DataFrame:
+    """Per month of encounter date (null dates together), silver rows and how many got a synthetic ID."""
+    return (
+        synthetic.groupBy(F.trunc(F.col("encounter_date"), "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("encounter_id_was_synthetic_flag").cast("bigint").alias("synthetic_rows"),
+        )
+        .withColumn("synthetic_share", F.col("synthetic_rows").cast("double") / F.col("rows").cast("double"))
+    )

@@ -161,3 +161,30 @@ def patient_id_variants(raw: DataFrame) -> DataFrame:
         .agg(F.count_distinct("raw_id").alias("raw_spellings"), F.count(F.lit(1)).alias("rows"))
         .filter(F.col("raw_spellings") >= 2)
     )
+
+
+def data_quality_by_department(audited: DataFrame) -> DataFrame:
+    """Per standard department, how often valid spells carry source defects.
+
+    ``audited`` is the valid-spell rows with LOS, admission and category
+    audit flags. Reports rows, rows whose recorded stay disagrees with the
+    dates, rows whose admitted flag contradicts the type, rows with any
+    unmatched category, and each as a share of the department's rows.
+    """
+    missing_any = (
+        (F.col("flag_missing_encounter_type") == 1)
+        | (F.col("flag_missing_department") == 1)
+        | (F.col("flag_missing_diagnosis") == 1)
+        | (F.col("flag_missing_severity") == 1)
+    )
+    counts = audited.groupBy(F.col("department_final").alias("department")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("los_mismatch_flag") == 1).alias("los_mismatches"),
+        F.count_if(F.col("is_admitted_inconsistent_flag") == 1).alias("admission_conflicts"),
+        F.count_if(missing_any).alias("unmatched_categories"),
+    )
+    share = {
+        f"{c}_share": F.try_divide(F.col(c).cast("double"), F.col("rows").cast("double"))
+        for c in ("los_mismatches", "admission_conflicts", "unmatched_categories")
+    }
+    return counts.withColumns(share)
