@@ -154,3 +154,21 @@ def test_deduplicating_twice_changes_nothing(spark, vocab):
     first = run.deduplicated
     again = first.groupBy(*[c for c in first.columns if c != "raw_order"]).agg(F.min("raw_order").alias("raw_order"))
     assert Counter(tuple(r) for r in first.collect()) == Counter(tuple(r) for r in again.collect())
+
+
+def test_large_group_of_copies_expands_in_many_tasks(spark, monkeypatch):
+    from wardline.operators import dedup
+
+    monkeypatch.setattr(dedup, "RANKS_PER_CHUNK", 1000)
+    keys = dedup.BUSINESS_KEYS
+    cols = [
+        F.when(F.col("id") % 3 == 0, F.lit("copy")).otherwise(F.col("id").cast("string")).alias(k)
+        if k == "encounter_id"
+        else F.lit(None).cast("string").alias(k)
+        for k in keys
+    ]
+    out = dedup.duplicate_flags(spark.range(60000).select(*cols))
+    copies = out.filter(F.col("encounter_id") == "copy")
+    assert copies.select("rn").distinct().count() == 20000
+    assert copies.select(F.spark_partition_id()).distinct().count() >= 4
+    assert copies.filter(F.col("duplicate_row_flag") == 0).count() == 1

@@ -32,16 +32,43 @@ def business_rows(enriched: DataFrame) -> DataFrame:
     return enriched.select(*[F.col(src).alias(key) for key, src in _KEY_SOURCES.items()], F.col(RAW_ORDER))
 
 
-def duplicate_flags(rows: DataFrame) -> DataFrame:
+# Ranks generated per task when a group's ranks are expanded.
+RANKS_PER_CHUNK = 50_000
+
+
+def ranked_rows(rows: DataFrame) -> DataFrame:
     """Rank rows within groups equal on all business keys (null equal to null), in raw order.
 
-    Adds ``rn`` (1..k) and ``duplicate_row_flag`` (1 when rn > 1). Groups of
-    copies are split across tasks (see :mod:`wardline.operators.sequencing`).
+    Keeps every input column and adds ``rn`` (1..k) and
+    ``duplicate_row_flag`` (1 when rn > 1). Groups of copies are split
+    across tasks (see :mod:`wardline.operators.sequencing`).
     """
     ranked = sequence_within(rows, list(BUSINESS_KEYS), [F.col(RAW_ORDER).asc()], seq="rn")
     return ranked.withColumn("duplicate_row_flag", (F.col("rn") > 1).cast("int"))
 
 
+def duplicate_flags(rows: DataFrame) -> DataFrame:
+    """The business keys of every row with its rank ``rn`` in its group and ``duplicate_row_flag``.
+
+    Rows of one group agree on every output column, so the ranks follow
+    from the group sizes: a group of k rows yields ranks 1..k. Sizes come
+    from one aggregation with partial aggregates; the ranks are expanded in
+    chunks of at most ``RANKS_PER_CHUNK`` that are spread over tasks first,
+    so even a group holding a third of all rows is expanded by many tasks.
+    """
+    sizes = rows.groupBy(*BUSINESS_KEYS).agg(F.count(F.lit(1)).alias("_k"))
+    last_chunk = F.floor((F.col("_k") - 1) / F.lit(RANKS_PER_CHUNK))
+    chunks = sizes.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk"))
+    # An explicit partition count: adaptive execution would merge the small
+    # chunk rows into a few partitions by their size before the expansion.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(tasks, *[F.col(k) for k in BUSINESS_KEYS], F.col("_chunk"))
+    first = F.col("_chunk") * F.lit(RANKS_PER_CHUNK) + 1
+    last = F.least(F.col("_k"), first + F.lit(RANKS_PER_CHUNK - 1))
+    ranks = spread.select(*BUSINESS_KEYS, F.explode(F.sequence(first, last)).alias("rn"))
+    return ranks.withColumn("duplicate_row_flag", (F.col("rn") > 1).cast("int"))
+
+
 def deduplicate(rows: DataFrame) -> DataFrame:
     """One row per business-key group: the one first in raw order.
 
@@ -62,6 +89,6 @@ def source_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_rows(flags: DataFrame) -> DataFrame:
-    """The rows deduplication removes (rn of 2 or more)."""
-    return flags.filter(F.col("duplicate_row_flag") == 1)
+def duplicate_rows(ranked: DataFrame) -> DataFrame:
+    """The rows deduplication removes (rn of 2 or more), from :func:`ranked_rows`."""
+    return ranked.filter(F.col("duplicate_row_flag") == 1)

@@ -68,8 +68,14 @@ def read_raw(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFram
     return balance_input(raw_with_arrival(df))
 
 
-def preview(df: DataFrame, n: int = 20) -> DataFrame:
-    """Up to ``n`` rows of the extract, all columns, for a first look."""
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
+    """Up to ``n`` rows of the extract, all columns, for a first look.
+
+    Which rows is open unless ``order_by`` names columns to take the first
+    rows by (useful when comparing two systems).
+    """
+    if order_by:
+        return df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).limit(n)
     return df.limit(n)
 
 
