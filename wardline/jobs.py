@@ -18,7 +18,7 @@ from wardline.plans import cleaning_job, export, kpi_job
 from wardline.plans.cleaning import CleaningRun
 from wardline.plans.incremental import IncrementalSilver
 from wardline.schema import BUSINESS_KEYS, DATE_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
-from wardline.session import run_dir
+from wardline.session import materialise, run_dir
 from wardline.sources import encounters, vocabulary
 
 
@@ -357,7 +357,7 @@ def long_stay_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    gold = _gold(spark, data_dir).checkpoint(eager=True)
+    gold = materialise(_gold(spark, data_dir), "gold")
     return reports.monthly_kpi_trend(gold, readmission.readmission_flags(gold))
 
 
@@ -366,7 +366,7 @@ def department_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_encounter_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    gold = _gold(spark, data_dir).checkpoint(eager=True)
+    gold = materialise(_gold(spark, data_dir), "gold")
     return reports.patient_encounter_history(gold, readmission.readmission_flags(gold))
 
 

@@ -10,8 +10,8 @@ the same work without ever gathering a group into one task:
    identical rows across many partitions, so partitions stay balanced.
 2. One Arrow pass per partition (``mapInArrow``) numbers rows inside each
    group, takes the previous row's values and fills values forward.
-3. The result is checkpointed to the shared checkpoint folder, freezing the
-   partitioning and cutting lineage.
+3. The result is stored as a table in the shared checkpoint folder, freezing
+   the numbering and cutting lineage.
 4. At most two summary rows per partition (its first and last row) are
    collected; the driver works out, for the few groups that cross a
    partition boundary, how many rows and which last values came before and
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from wardline.operators import _arrow_kernels as kernels
-from wardline.session import checkpoint_dir
+from wardline.session import checkpoint_dir, materialise
 
 # Ship the Arrow kernels by value so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(kernels)
@@ -73,9 +73,9 @@ def sequence_within(
 
     Range partitioning first samples its input, which evaluates the input's
     whole plan once more. With ``materialise_input`` (the default) the input
-    is checkpointed first, so an expensive upstream (a cleaning flow with
-    joins and aggregations) runs once; pass False when the input is a plain
-    scan that is cheaper to read twice than to copy.
+    is stored first, so an expensive upstream (a cleaning flow with joins
+    and aggregations) runs once; pass False when the input is a plain scan
+    that is cheaper to read twice than to copy.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -91,7 +91,7 @@ def sequence_within(
     sort_cols = [F.col(k).asc_nulls_last() for k in keys] + list(order_by) + [F.col(_TIE).asc()]
     tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
     if materialise_input:
-        tagged = tagged.checkpoint(eager=True)
+        tagged = materialise(tagged, "sequence-input")
     if num_partitions:
         ranged = tagged.repartitionByRange(num_partitions, *sort_cols)
     else:
@@ -110,7 +110,7 @@ def sequence_within(
     def kernel(batches):
         return kernels.sequence_partition(batches, keys, lag_pairs, ffill_pairs)
 
-    local = ranged.mapInArrow(kernel, StructType(out_fields)).checkpoint(eager=True)
+    local = materialise(ranged.mapInArrow(kernel, StructType(out_fields)), "sequence-local")
 
     first_row = F.col(kernels.FIRST) & (F.col(kernels.SEQ) == 1)
     last_row = F.col(kernels.LAST) & (F.col(kernels.SEQ) == F.col(kernels.SIZE))

@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from wardline.operators import kpis, publish
 from wardline.operators.readmission import readmission_flags
 from wardline.plans.cleaning import CleaningRun
+from wardline.session import materialise
 from wardline.sources.sinks import write_kpi_results, write_table
 
 
 def materialise_gold(run: CleaningRun, target: str | None = None) -> DataFrame:
-    """Gold, computed once: written to ``target`` when given, else checkpointed.
+    """Gold, computed once: written to ``target`` when given, else stored in the checkpoint folder.
 
     The ten KPIs read gold five times; materialising it keeps the cleaning
     flow from running five times and cuts lineage for fault tolerance.
     """
     if target:
         return write_table(run.gold, target)
-    return run.gold.checkpoint(eager=True)
+    return materialise(run.gold, "gold")
 
 
 def kpi_results_job(run: CleaningRun, target: str, gold_target: str | None = None) -> DataFrame:
@@ -45,7 +46,8 @@ def yearly_kpi_results(run: CleaningRun) -> DataFrame:
         silver.withColumn("period_year", F.year("encounter_date").cast("int")).withColumn(
             "length_of_stay_days", F.col("length_of_stay_days").cast("bigint")
         )
-    ).checkpoint(eager=True)
+    )
+    yearly = materialise(yearly, "gold-by-year")
     flags = readmission_flags(yearly, by=["period_year"])
     return kpis.kpi_results(yearly, by=["period_year"], flags=flags).select(
         "period_year", "kpi_name", "kpi_value", "kpi_key"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -37,3 +37,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint folder for one run's outputs."""
     root = checkpoint_dir(spark).rstrip("/")
     return f"{root}/wardline-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Cuts lineage like a reliable checkpoint (a lost executor recomputes from
+    the stored table, never from the raw input), but stores columns, so
+    later reads prune columns and push filters, and it avoids serialising
+    rows one by one.
+    """
+    path = run_dir(df.sparkSession, f"table-{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

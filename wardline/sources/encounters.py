@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.text import as_text
-from wardline.session import checkpoint_dir
+from wardline.session import materialise
 from wardline.schema import LOADED_AT, RAW_COLUMNS
 
 
@@ -39,8 +39,8 @@ def balance_input(df: DataFrame) -> DataFrame:
     A small extract written as one Parquet row group is read by a single
     task, leaving every per-row step serial; Spark would also push later
     filters below a plain repartition, back into that task. Such an input
-    (small by construction) is repartitioned and checkpointed to the shared
-    checkpoint folder, so later steps read balanced partitions. Large
+    (small by construction) is spread by a hash of its values and stored in
+    the shared checkpoint folder, so later steps read balanced partitions. Large
     extracts arrive in many splits and pass through unchanged: no shuffle
     and no copy is added at scale.
     """
@@ -48,8 +48,7 @@ def balance_input(df: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    checkpoint_dir(spark)
-    return df.repartition(cores).checkpoint(eager=True)
+    return materialise(df.repartition(cores, F.xxhash64(*df.columns)), "balanced-input")
 
 
 def read_encounters(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardline.operators import kpis
 from wardline.operators.publish import publish_gold
 from wardline.plans.incremental import IncrementalSilver
+from wardline.session import materialise
 from wardline.sources.sinks import write_kpi_results
 
 
@@ -52,7 +53,7 @@ def kpi_refresher(target: str) -> Callable[[IncrementalSilver, int], None]:
     """An ``after_batch`` hook that replaces the KPI results table from the maintained silver."""
 
     def refresh(store: IncrementalSilver, batch_id: int) -> None:
-        gold = publish_gold(store.silver(), store.start, store.end).checkpoint(eager=True)
+        gold = materialise(publish_gold(store.silver(), store.start, store.end), "gold")
         write_kpi_results(kpis.kpi_results(gold), target)
 
     return refresh
