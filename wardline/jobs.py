@@ -2,7 +2,7 @@
 
 ``data_dir`` is a folder holding the raw extract ``encounters_raw``, the
 second feed ``encounters_text_feed``, the vocabulary ``code_map`` and the
-reference values ``kpi_benchmarks`` as Parquet. Every function returns a
+benchmark values ``kpi_benchmarks`` as Parquet. Every function returns a
 DataFrame; jobs that store tables write them under a fresh run folder in the
 session's checkpoint folder and return what they stored.
 """
@@ -74,24 +74,29 @@ def code_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- standardise and check dates ---------------------------------------------------------
 def standardised_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven raw columns as trimmed text, empty as null, IDs, categories and the admitted flag lower-cased."""
     return cleaning_run(spark, data_dir).standardised.select(*_STD)
 
 
 def parsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised texts plus the three day-month-year dates parsed (null when unreadable or impossible)."""
     return cleaning_run(spark, data_dir).parsed.select(*_PARSED)
 
 
 def spell_date_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row with whether it has a discharge date and whether discharge is on or after admission."""
     return cleaning_run(spark, data_dir).spell_flags.select(
         *_PARSED, "has_discharge_date", "is_discharge_on_or_after_admission"
     )
 
 
 def valid_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that pass the spell date checks, any encounter type."""
     return cleaning_run(spark, data_dir).valid.select(*_PARSED)
 
 
 def rejected_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows the spell date checks drop, with the reason, for inspection."""
     return cleaning_run(spark, data_dir).rejected.select(*_STD, "reason")
 
 
@@ -101,26 +106,32 @@ def _normalised(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
 
 
 def normalised_encounter_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's encounter type spelling with its standard type (null when unlisted)."""
     return _normalised(spark, data_dir, "encounter_type")
 
 
 def normalised_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's department spelling with its standard department (null when unlisted)."""
     return _normalised(spark, data_dir, "department")
 
 
 def normalised_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's severity spelling with its standard level (null when unlisted)."""
     return _normalised(spark, data_dir, "severity_level")
 
 
 def normalised_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's diagnosis spelling with its standard group (null when unlisted)."""
     return _normalised(spark, data_dir, "primary_diagnosis")
 
 
 def normalised_admitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's admitted flag text mapped to 1 or 0 (null when unrecognised)."""
     return _normalised(spark, data_dir, "is_admitted")
 
 
 def missing_category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid spells with their looked-up categories and a flag for each category that found no match."""
     return cleaning_run(spark, data_dir).enriched.select(
         "encounter_id",
         "patient_id",
@@ -136,6 +147,7 @@ def missing_category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid spells with each category's standard value or its placeholder."""
     return cleaning_run(spark, data_dir).enriched.select(
         "encounter_id",
         "patient_id",
@@ -148,6 +160,7 @@ def imputed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- rules -------------------------------------------------------------------------------
 def recomputed_los(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid spells with length of stay recomputed from the parsed dates."""
     return cleaning_run(spark, data_dir).enriched.select(
         "encounter_id",
         "patient_id",
@@ -158,24 +171,28 @@ def recomputed_los(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def los_mismatch_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid spells whose recorded length of stay is missing or disagrees with the dates."""
     return cleaning_run(spark, data_dir).enriched.select(
         "encounter_id", "patient_id", "length_of_stay_days_int", "length_of_stay_days_final", "los_mismatch_flag"
     )
 
 
 def derived_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid spells with admission derived from the standard encounter type."""
     return cleaning_run(spark, data_dir).enriched.select(
         "encounter_id", "patient_id", "encounter_type_final", "is_admitted_final"
     )
 
 
 def admission_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid spells whose source admitted flag contradicts the standard encounter type."""
     return cleaning_run(spark, data_dir).admission_audit.select(
         "encounter_id", "patient_id", "encounter_type_final", "is_admitted_clean", "is_admitted_inconsistent_flag"
     )
 
 
 def kpi_eligibility_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid spells marked for the length-of-stay and readmission measures."""
     return cleaning_run(spark, data_dir).enriched.select(
         "encounter_id", "patient_id", "is_admitted_final", "los_eligible_flag", "readmission_eligible_flag"
     )
@@ -186,49 +203,59 @@ _KEYS = list(BUSINESS_KEYS)
 
 
 def bronze_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row numbered 1..N in raw order, as an audit tracer."""
     raw = spark.read.parquet(_path(data_dir, "encounters_raw"))
     return audit.bronze_row_ids(encounters.raw_with_arrival(raw))
 
 
 def duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business keys of every valid spell with its rank among equal rows and a duplicate flag."""
     return cleaning_run(spark, data_dir).duplicate_flags.select(*_KEYS, "rn", "duplicate_row_flag")
 
 
 def deduplicated_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per business-key group, the first in raw order, with its source stay and arrival time."""
     dedup = source_columns(cleaning_run(spark, data_dir).deduplicated)
     return dedup.select(*_KEYS, "source_length_of_stay_days", "source_loaded_at")
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows deduplication removes, with their own source stay and arrival time."""
     return cleaning_run(spark, data_dir).duplicate_rows.select(
         *_KEYS, "rn", "source_length_of_stay_days", "source_loaded_at"
     )
 
 
 def missing_id_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated encounters marked when they have no usable encounter ID."""
     return cleaning_run(spark, data_dir).id_flags.select(*_KEYS, "needs_synth_id_flag")
 
 
 def missing_id_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ID-less deduplicated encounters numbered and counted per patient and encounter date."""
     return cleaning_run(spark, data_dir).id_sequence.select(*_KEYS, "seq_for_patient_day", "cnt_for_patient_day")
 
 
 def synthetic_encounter_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated encounters with their final (kept or synthetic) encounter ID."""
     return cleaning_run(spark, data_dir).synthetic.select(
         *_KEYS, "encounter_id_clean", "encounter_id_was_synthetic_flag"
     )
 
 
 def encounter_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final encounter IDs carried by more than one silver encounter, and how many were synthesised."""
     return identity.id_collisions(cleaning_run(spark, data_dir).synthetic)
 
 
 # -- publish ---------------------------------------------------------------------------
 def silver_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master table of cleaned, deduplicated encounters of all years."""
     return cleaning_run(spark, data_dir).silver
 
 
 def gold_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting year's encounters with the helper flags the KPI measures use."""
     return _gold(spark, data_dir)
 
 
@@ -238,42 +265,52 @@ def _kpi(spark: SparkSession, data_dir: str, fn) -> DataFrame:
 
 
 def kpi_total_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kpi_1: encounters in the reporting year."""
     return kpis.single_kpi(_kpi(spark, data_dir, kpis.headline_kpis), "kpi_1")
 
 
 def kpi_admission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kpi_2: share of the reporting year's encounters that were admissions."""
     return kpis.single_kpi(_kpi(spark, data_dir, kpis.headline_kpis), "kpi_2")
 
 
 def kpi_average_los(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kpi_3: mean length of stay of admitted valid spells."""
     return kpis.single_kpi(_kpi(spark, data_dir, kpis.headline_kpis), "kpi_3")
 
 
 def kpi_median_los(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kpi_4: exact median length of stay of admitted valid spells."""
     return kpis.single_kpi(_kpi(spark, data_dir, kpis.headline_kpis), "kpi_4")
 
 
 def kpi_high_acuity_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kpi_5: share of encounters of High or Critical severity."""
     return kpis.single_kpi(_kpi(spark, data_dir, kpis.headline_kpis), "kpi_5")
 
 
 def kpi_emergency_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kpi_6: share of encounters whose type is Emergency."""
     return kpis.single_kpi(_kpi(spark, data_dir, kpis.headline_kpis), "kpi_6")
 
 
 def kpi_longest_stay_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kpi_7: department with the highest mean stay of admitted valid spells."""
     return _kpi(spark, data_dir, kpis.longest_stay_department)
 
 
 def kpi_busiest_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kpi_8: department with the most encounters, and its share."""
     return _kpi(spark, data_dir, kpis.busiest_department)
 
 
 def kpi_top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kpi_9: the three most frequent diagnoses with their counts."""
     return _kpi(spark, data_dir, kpis.top_diagnoses)
 
 
 def kpi_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kpi_10: share of admitted valid spells that are 30-day readmissions."""
     return kpis.readmission_rate(_gold(spark, data_dir))
 
 
@@ -286,11 +323,13 @@ def kpi_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_kpi_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten KPIs for every calendar year present in silver."""
     return kpi_job.yearly_kpi_results(cleaning_run(spark, data_dir))
 
 
 # -- readmissions ------------------------------------------------------------------------
 def readmission_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admitted eligible stays with the previous discharge in the patient's history and a 30-day flag."""
     return _flags(spark, data_dir).select(
         "encounter_id",
         "patient_id",
@@ -304,55 +343,68 @@ def readmission_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readmission_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 30-day readmission with the stay it followed, for case review."""
     return readmission.readmission_pairs(_flags(spark, data_dir))
 
 
 def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of back-to-back readmissions of two or more stays per patient."""
     return readmission.readmission_chains(_flags(spark, data_dir))
 
 
 def readmissions_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per diagnosis of the readmitting stay."""
     return reports.readmissions_by(_flags(spark, data_dir), "primary_diagnosis")
 
 
 def readmissions_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per department of the readmitting stay."""
     return reports.readmissions_by(_flags(spark, data_dir), "department")
 
 
 # -- reports -----------------------------------------------------------------------------
 def department_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's encounters and share of the reporting year."""
     return reports.department_share(_measure_gold(spark, data_dir))
 
 
 def acuity_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-acuity and critical encounters per department, with the high-acuity share."""
     return reports.acuity_by_department(_measure_gold(spark, data_dir))
 
 
 def admission_conversion_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department, the share of encounters admitted and the mean stay of admitted spells."""
     return reports.admission_conversion_by_department(_measure_gold(spark, data_dir))
 
 
 def emergency_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emergency encounters by ISO weekday, to see when the front door is busiest."""
     return reports.emergency_weekday_profile(_measure_gold(spark, data_dir))
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters per day and type, with admissions and high-acuity counts."""
     return reports.daily_activity(_measure_gold(spark, data_dir))
 
 
 def daily_bed_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beds occupied at midnight per day and department by admitted valid spells."""
     return reports.daily_bed_census(_measure_gold(spark, data_dir))
 
 
 def los_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admitted valid spells per length of stay with cumulative shares."""
     return reports.los_distribution(_measure_gold(spark, data_dir))
 
 
 def los_by_department_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, exact median and longest stay per department and diagnosis."""
     return reports.los_by_department_diagnosis(_measure_gold(spark, data_dir))
 
 
 def long_stay_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admitted valid spells of 21 days or more, the stays that drive bed pressure."""
     return reports.long_stay_tail(_gold(spark, data_dir))
 
 
@@ -362,6 +414,7 @@ def monthly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department and month: volume, admissions, mean stay and high-acuity share."""
     return reports.department_monthly_kpis(_measure_gold(spark, data_dir))
 
 
@@ -371,27 +424,33 @@ def patient_encounter_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_attenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten patients with the most encounters in the reporting year."""
     return reports.frequent_attenders(_measure_gold(spark, data_dir))
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of distinct patients in the reporting year, and the exact row count."""
     return reports.approx_distinct_patients(_measure_gold(spark, data_dir))
 
 
 def approx_los_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th, 95th and 99th percentiles of stay of admitted valid spells."""
     return reports.approx_los_percentiles(_measure_gold(spark, data_dir))
 
 
 def approx_median_los_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median stay of admitted valid spells per department."""
     return reports.approx_median_los_by_department(_measure_gold(spark, data_dir))
 
 
 # -- profiling and data quality ----------------------------------------------------------
 def profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows and distinct raw encounter and patient IDs, before cleaning."""
     return profile.profile_counts(spark.read.parquet(_path(data_dir, "encounters_raw")))
 
 
 def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per raw column, before cleaning."""
     return profile.profile_missing(spark.read.parquet(_path(data_dir, "encounters_raw")))
 
 
@@ -401,29 +460,35 @@ def raw_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date column, non-empty texts that are not real day-month-year dates, and empty rows."""
     return profile.date_parse_failures(cleaning_run(spark, data_dir).parsed)
 
 
 def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category spelling with its row count and standard value, to extend the vocabulary."""
     run = cleaning_run(spark, data_dir)
     return profile.category_spellings(run.standardised, run.vocab)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that reached the extract more than 30 days after the encounter ended."""
     return profile.late_arrivals(cleaning_run(spark, data_dir).parsed)
 
 
 def patient_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient IDs written in several raw spellings that cleaning merges."""
     return profile.patient_id_variants(spark.read.parquet(_path(data_dir, "encounters_raw")))
 
 
 # -- audit -------------------------------------------------------------------------------
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts through cleaning (raw, valid dates, deduplicated, gold) with the change per step."""
     run = cleaning_run(spark, data_dir)
     return audit.cleaning_funnel(run.spell_flags, run.deduplicated, run.start, run.end)
 
 
 def kpi_benchmark_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI results compared with benchmark values, with the difference and a status per row."""
     actual = kpi_results_job(spark, data_dir)
     expected = spark.read.parquet(_path(data_dir, "kpi_benchmarks"))
     return audit.kpi_benchmark_check(actual, expected)

@@ -1,4 +1,4 @@
-"""Audit outputs: row tracer, cleaning funnel and KPI checks against reference values."""
+"""Audit outputs: row tracer, cleaning funnel and KPI checks against benchmark values."""
 
 from __future__ import annotations
 
@@ -46,10 +46,10 @@ def cleaning_funnel(spell_flags: DataFrame, deduplicated: DataFrame, start, end)
 
 
 def kpi_benchmark_check(actual: DataFrame, expected: DataFrame) -> DataFrame:
-    """Pair computed KPI rows with reference rows on name and key (null equal to null).
+    """Pair computed KPI rows with benchmark rows on name and key (null equal to null).
 
     Reports both values, their numeric difference and a status: missing (no
-    computed row), extra (no reference row), match (within the reference's
+    computed row), extra (no benchmark row), match (within the benchmark's
     absolute tolerance, or equal non-numeric texts) or mismatch.
     """
     a = actual.select(
