@@ -14,13 +14,17 @@ def flag_missing_ids(dedup: DataFrame) -> DataFrame:
     return dedup.withColumn("needs_synth_id_flag", F.col("encounter_id").isNull().cast("int"))
 
 
-def sequence_missing_ids(flagged: DataFrame) -> DataFrame:
+def sequence_missing_ids(flagged: DataFrame, without_id: DataFrame | None = None) -> DataFrame:
     """Number the ID-less rows of each patient and encounter date in raw order, and count them.
 
     Adds ``seq_for_patient_day`` and ``cnt_for_patient_day`` (bigint), both
     null on rows that have an ID. Only ID-less rows are counted. A placeholder
     patient with a burst of ID-less rows on one day is split across tasks.
+    ``flagged`` holds all rows, or only those with an ID when the ID-less
+    rows are passed separately as ``without_id``.
     """
+    if without_id is None:
+        without_id = flagged.filter(F.col("needs_synth_id_flag") == 1)
     with_id = flagged.filter(F.col("needs_synth_id_flag") == 0).withColumns(
         {
             "seq_for_patient_day": F.lit(None).cast("bigint"),
@@ -28,7 +32,7 @@ def sequence_missing_ids(flagged: DataFrame) -> DataFrame:
         }
     )
     without_id = sequence_within(
-        flagged.filter(F.col("needs_synth_id_flag") == 1),
+        without_id,
         ["patient_id", "encounter_date"],
         [F.col(RAW_ORDER).asc()],
         seq="seq_for_patient_day",

@@ -47,7 +47,7 @@ _CA = "_sq_carry_after"
 def sequence_within(
     df: DataFrame,
     partition_by: Sequence[str],
-    order_by: Sequence[Column],
+    order_by: Sequence[Column | str],
     *,
     seq: str | None = None,
     size: str | None = None,
@@ -58,7 +58,10 @@ def sequence_within(
 ) -> DataFrame:
     """Number rows within groups of ``partition_by`` in ``order_by`` order.
 
-    Groups treat null as equal to null. Adds, when named:
+    ``order_by`` holds column names (ascending, nulls last) or sort
+    expressions built from names, such as ``F.col("x").desc()``; the input
+    may be stored and re-read, so expressions bound to ``df`` itself would
+    no longer resolve. Groups treat null as equal to null. Adds, when named:
 
     * ``seq``: 1..k within the group (``row_number`` semantics);
     * ``size``: k, the group's row count;
@@ -88,7 +91,8 @@ def sequence_within(
     lag_pairs = [(src, f"_sq_lag{i}") for i, src in enumerate(lag.values())]
     ffill_pairs = [(src, f"_sq_ff{i}") for i, src in enumerate(ffill.values())]
 
-    sort_cols = [F.col(k).asc_nulls_last() for k in keys] + list(order_by) + [F.col(_TIE).asc()]
+    order = [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order_by]
+    sort_cols = [F.col(k).asc_nulls_last() for k in keys] + order + [F.col(_TIE).asc()]
     tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
     if materialise_input:
         tagged = materialise(tagged, "sequence-input")

@@ -61,6 +61,15 @@ class CleaningRun:
         """Every standardised raw row with its category lookups (used by audit queries)."""
         return normalise.normalise_categories(self.standardised, self.vocab)
 
+    def _enrich(self, valid: DataFrame) -> DataFrame:
+        df = normalise.normalise_categories(valid, self.vocab, admitted=False)
+        df = normalise.flag_missing_categories(df)
+        df = normalise.impute_categories(df)
+        df = rules.recompute_los(df)
+        df = rules.flag_los_mismatch(df)
+        df = rules.derive_admission(df)
+        return rules.flag_eligibility(df)
+
     @cached_property
     def enriched(self) -> DataFrame:
         """Valid spells with lookups, placeholders, LOS, admission and eligibility columns.
@@ -68,13 +77,19 @@ class CleaningRun:
         The source admitted flag is not looked up here: silver and gold do
         not use it, and Spark cannot drop an unused outer join by itself.
         """
-        df = normalise.normalise_categories(self.valid, self.vocab, admitted=False)
-        df = normalise.flag_missing_categories(df)
-        df = normalise.impute_categories(df)
-        df = rules.recompute_los(df)
-        df = rules.flag_los_mismatch(df)
-        df = rules.derive_admission(df)
-        return rules.flag_eligibility(df)
+        return self._enrich(self.valid)
+
+    def _deduplicated_where(self, has_id: bool) -> DataFrame:
+        """Deduplicated rows with (or without) an encounter ID.
+
+        The ID test is applied right after standardising, before dates are
+        parsed and categories looked up, so each row is cleaned only in the
+        branch it belongs to.
+        """
+        ident = F.col("encounter_id")
+        std = self.standardised.filter(ident.isNotNull() if has_id else ident.isNull())
+        valid = standardise.valid_spells(standardise.flag_spell_dates(standardise.parse_dates(std)))
+        return dedup.deduplicate(dedup.business_rows(self._enrich(valid)))
 
     @cached_property
     def admission_audit(self) -> DataFrame:
@@ -112,7 +127,9 @@ class CleaningRun:
 
     @cached_property
     def id_sequence(self) -> DataFrame:
-        return identity.sequence_missing_ids(self.id_flags)
+        with_id = identity.flag_missing_ids(self._deduplicated_where(True))
+        without_id = identity.flag_missing_ids(self._deduplicated_where(False))
+        return identity.sequence_missing_ids(with_id, without_id)
 
     @cached_property
     def synthetic(self) -> DataFrame:

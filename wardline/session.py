@@ -40,13 +40,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+    """Compute ``df`` once and store it in the shared checkpoint folder (a reliable checkpoint).
 
-    Cuts lineage like a reliable checkpoint (a lost executor recomputes from
-    the stored table, never from the raw input), but stores columns, so
-    later reads prune columns and push filters, and it avoids serialising
-    rows one by one.
+    Cuts lineage: later reads, and any task rerun after a lost executor,
+    start from the stored rows, never from the raw input. ``name`` labels
+    the step for readers of the code; Spark names the checkpoint files.
+    (Writing Parquet tables instead was measured slower for these
+    intermediate results because of per-write commit and footer costs.)
     """
-    path = run_dir(df.sparkSession, f"table-{name}")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
