@@ -21,4 +21,4 @@ Layout:
 * ``jobs``       one function per named query, taking ``(spark, data_dir)``.
 """
 
-__all__ = ["schema"]
+__version__ = "0.1.0"

@@ -10,9 +10,8 @@ from wardline.functions.text import standard_text, strip_spaces
 from wardline.schema import CATEGORY_COLUMNS, DATE_COLUMNS, LOADED_AT
 from wardline.sources.vocabulary import BROADCAST_LIMIT, Vocabulary
 
-# Raw columns counted as missing only when null, and those also counted
-# when blank after removing outer spaces.
-NULL_ONLY = ("encounter_id", "length_of_stay_days", "is_admitted")
+# Raw columns also counted as missing when blank after removing outer
+# spaces; the others in MISSING_ORDER count only nulls.
 NULL_OR_BLANK = (
     "encounter_date",
     "admission_date",

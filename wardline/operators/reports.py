@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.operators.publish import stay_cohort
-from wardline.schema import EMERGENCY_TYPE
+from wardline.schema import EMERGENCY_TYPE, HIGH_ACUITY_LEVELS
 
 
 def _count_if(cond: Column) -> Column:
@@ -40,9 +40,9 @@ def acuity_by_department(gold: DataFrame) -> DataFrame:
     sev = F.col("severity_level")
     return gold.groupBy("department").agg(
         F.count(F.lit(1)).alias("encounters"),
-        _count_if(sev.isin("High", "Critical")).alias("high_acuity"),
+        _count_if(sev.isin(*HIGH_ACUITY_LEVELS)).alias("high_acuity"),
         _count_if(sev == F.lit("Critical")).alias("critical"),
-        _ratio(_count_if(sev.isin("High", "Critical")), F.count(F.lit(1))).alias("high_acuity_share"),
+        _ratio(_count_if(sev.isin(*HIGH_ACUITY_LEVELS)), F.count(F.lit(1))).alias("high_acuity_share"),
         _count_if(sev == F.lit("Unknown_Severity")).alias("unknown_severity"),
     )
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +50,3 @@ def yearly_kpi_results(run: CleaningRun) -> DataFrame:
     return kpis.kpi_results(yearly, by=["period_year"], flags=flags).select(
         "period_year", "kpi_name", "kpi_value", "kpi_key"
     )
-
-
-def period_of_year(year: int) -> tuple[datetime.date, datetime.date]:
-    return datetime.date(year, 1, 1), datetime.date(year + 1, 1, 1)
