@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 import os
 from collections import Counter
@@ -33,7 +34,7 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return value
-    if hasattr(value, "__int__") and not isinstance(value, (bool, int, str)) and type(value).__name__ == "Decimal":
+    if isinstance(value, decimal.Decimal):
         return float(value)
     return value
 
