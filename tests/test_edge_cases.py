@@ -172,3 +172,13 @@ def test_large_group_of_copies_expands_in_many_tasks(spark, monkeypatch):
     assert copies.select("rn").distinct().count() == 20000
     assert copies.select(F.spark_partition_id()).distinct().count() >= 4
     assert copies.filter(F.col("duplicate_row_flag") == 0).count() == 1
+
+
+def test_lookups_are_broadcast_and_nothing_funnels_into_one_partition(spark, vocab):
+    run = CleaningRun(spark.createDataFrame(ROWS, RAW_SCHEMA), vocab)
+    plan = run.business._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 4
+    assert "SortMergeJoin" not in plan
+    silver_plan = run.silver._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in silver_plan
+    assert "CartesianProduct" not in silver_plan and "BroadcastNestedLoopJoin" not in silver_plan
