@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import mixing, packing, quality_classifier, quality_rules, sharding, toxicity
+from wardline.llm import mixing, ngram_join, packing, quality_classifier, quality_rules, sharding, substring_dedup, toxicity
 from wardline.llm.tables import read, word_count
 
 
@@ -68,3 +68,14 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, learned from heuristic votes alone."""
     return quality_classifier.classify_quality(read(spark, data_dir, "documents"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents joined by links of at least 90% common three-word n-grams."""
+    return ngram_join.near_duplicates(read(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when strings of 100 bytes seen earlier are removed."""
+    cleaned = substring_dedup.remove_repeats(read(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
