@@ -131,14 +131,11 @@ def _fit(rows: list[np.ndarray], target: np.ndarray, rounds: int = 300, rate: fl
     return weights
 
 
-def classify_quality(documents: DataFrame, sample_docs: int = 4000) -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1, the chance that the document is good) and ``kept`` for each row.
+def train_scorer(documents: DataFrame, sample_docs: int = 4000) -> np.ndarray:
+    """Weights of the linear scorer.
 
-    Votes are counted over all of ``documents`` (doc_id, text). The scorer is
-    trained on about ``sample_docs`` of them, chosen by a hash of the id.
-    Texts are judged whole; null and empty texts are all alike: there is nothing bad in
-    them, and they are kept. Repeated rows get equal scores. An empty table
-    gives an empty result.
+    Votes are counted over all of ``documents`` (doc_id, text); about ``sample_docs`` of
+    them, chosen by a hash of the id, train the weights. An empty table gives zeros.
     """
     total = documents.count()
     part = min(1.0, sample_docs / max(total, 1))
@@ -167,11 +164,24 @@ def classify_quality(documents: DataFrame, sample_docs: int = 4000) -> DataFrame
         sample = voted.where("features IS NOT NULL").orderBy("votes", "features").collect()
         rows = [np.frombuffer(r["features"], np.int32) for r in sample]
         weights = _fit(rows, np.array([chance[r["votes"]] for r in sample])) if rows else np.zeros(BUCKETS + 1)
+    return weights
+
+
+def _odds(weights: np.ndarray, texts: pa.Array) -> np.ndarray:
+    return np.array([_score(weights, _features(Measures(text.as_py() or b""))) for text in texts], float)
+
+
+def classify_quality(documents: DataFrame, sample_docs: int = 4000) -> DataFrame:
+    """``doc_id``, ``score`` (0 to 1, the chance that the document is good) and ``kept`` for each row.
+
+    Texts are judged whole. Null and empty texts are all alike: nothing in them is
+    bad, so they are kept. Repeated rows get equal scores. An empty table gives an empty result.
+    """
+    weights = train_scorer(documents, sample_docs)
 
     def judge(batches):
         for batch in batches:
-            odds = np.array([_score(weights, _features(Measures(text.as_py()))) for text in batch.column("text")])
-            score = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+            score = 1 / (1 + np.exp(-np.clip(_odds(weights, batch.column("text")), -30, 30)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(score, pa.float64()), pa.array(score >= 0.5, pa.bool_())],
                 names=["doc_id", "score", "kept"],
@@ -179,3 +189,14 @@ def classify_quality(documents: DataFrame, sample_docs: int = 4000) -> DataFrame
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return texts(documents).mapInArrow(judge, f"doc_id {id_type}, score double, kept boolean")
+
+
+def good_documents(documents: DataFrame, sample_docs: int = 4000) -> DataFrame:
+    """The rows of ``documents``, as they are, that :func:`classify_quality` keeps."""
+    weights = train_scorer(documents, sample_docs)
+
+    def choose(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_odds(weights, batch.column("text").cast(pa.binary())) >= 0, pa.bool_()))
+
+    return documents.mapInArrow(choose, documents.schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import mixing, ngram_join, packing, quality_classifier, quality_rules, sharding, substring_dedup, toxicity
+from wardline.llm import mixing, neighbours, ngram_join, packing, quality_classifier, quality_rules, sharding, substring_dedup, toxicity
 from wardline.llm.tables import read, word_count
 
 
@@ -79,3 +79,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when strings of 100 bytes seen earlier are removed."""
     cleaned = substring_dedup.remove_repeats(read(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding, by inner product."""
+    return neighbours.nearest_by_product(read(spark, data_dir, "embeddings"))

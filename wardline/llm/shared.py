@@ -22,11 +22,12 @@ NO_ID = -(1 << 63)
 _CHUNK = 1_500_000
 
 
-def keyed_texts(documents: DataFrame) -> DataFrame:
-    """``doc_id`` as a number, null as NO_ID, and the text's UTF-8 bytes, null as empty."""
+def keyed_texts(documents: DataFrame, *more: str) -> DataFrame:
+    """``doc_id`` as a number, null as NO_ID, the text's UTF-8 bytes, null as empty, and ``more`` columns."""
     return documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"),
+        *more,
     )
 
 

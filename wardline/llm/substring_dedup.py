@@ -25,6 +25,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardline.llm.shared import NO_ID, corpus_buckets, keyed_texts, repeated_items
 
@@ -113,8 +114,8 @@ def _repeated_starts(runs: list[tuple[int, int, bytes]], length: int) -> list[tu
     return found
 
 
-def remove_repeats(documents: DataFrame, *, length: int = 100) -> DataFrame:
-    """Per row of ``documents`` (doc_id, text): doc_id, kept (bytes), n_bytes, n_removed and n_spans.
+def remove_repeats(documents: DataFrame, *, length: int = 100, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per row of ``documents`` (doc_id, text): doc_id, kept (bytes), n_bytes, n_removed, n_spans and ``keep`` columns.
 
     ``kept`` is the text's UTF-8 bytes without those in repeated strings of
     ``length`` bytes (64 at least), ``n_spans`` the number of maximal removed stretches. Null
@@ -185,10 +186,12 @@ def remove_repeats(documents: DataFrame, *, length: int = 100) -> DataFrame:
                 edges = [0, *(e for stretch in removed for e in stretch), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((None if doc_id == NO_ID else doc_id, kept, len(text), len(text) - len(kept), len(removed)))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, types)], names=names)
+            own = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, types)]
+            yield pa.RecordBatch.from_arrays(own + [batch.column(c) for c in keep], names=[*names, *keep])
 
-    schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
-    return texts.join(spans, "doc_id", "left").mapInArrow(drop, schema)
+    schema = StructType.fromDDL("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    schema = StructType(schema.fields + [documents.schema[c] for c in keep])
+    return keyed_texts(documents, *keep).join(spans, "doc_id", "left").mapInArrow(drop, schema)
 
 
 def _stretches(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
