@@ -13,13 +13,15 @@ import duckdb
 TABLES = ("encounters_raw", "encounters_text_feed", "code_map", "kpi_benchmarks")
 
 
-def duckdb_rows(sql: str, data_dir: str):
+def duckdb_rows(sql: str, data_dir: str, views: dict[str, str] | None = None):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in TABLES:
         path = os.path.join(data_dir, f"{table}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+    for view, folder in (views or {}).items():
+        con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{folder}/*.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
@@ -43,9 +45,9 @@ def normalised(rows):
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
-def diff(spark_df, sql: str, data_dir: str):
-    """Return (column mismatch, rows only in Spark, rows only in DuckDB)."""
-    names, expected = duckdb_rows(sql, data_dir)
+def diff(spark_df, sql: str, data_dir: str, views: dict[str, str] | None = None):
+    """Return (column mismatch, rows only in Spark, rows only in DuckDB); ``views``: Parquet folders by view name."""
+    names, expected = duckdb_rows(sql, data_dir, views)
     got = spark_df.collect()
     cols = spark_df.columns
     col_problem = None if list(names) == list(cols) else (cols, names)

@@ -41,3 +41,15 @@ def test_silver_includes_other_years(run):
     ids = Counter(r.encounter_id for r in run.silver.collect())
     assert ids["e16"] == 1 and ids["e18"] == 1
     assert run.silver.count() == 17
+
+
+def test_admission_conflicts(run):
+    """The source flag against the type: a stay recorded as no admission, visits recorded as one."""
+    conflicts = Counter(r.encounter_id for r in run.admission_audit.where("is_admitted_inconsistent_flag = 1").collect())
+    assert conflicts == Counter({"e03": 1, None: 2})
+
+
+def test_discharge_order(run):
+    """No discharge, one before admission and one on no real day are rejected; a missing admission passes."""
+    assert {r.encounter_id for r in run.rejected.collect()} == {"e12", "e13", "e14"}
+    assert "e15" in {r.encounter_id for r in run.valid.collect()}

@@ -311,7 +311,7 @@ def kpi_top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """kpi_10: share of admitted valid spells that are 30-day readmissions."""
-    return kpis.readmission_rate(_gold(spark, data_dir))
+    return kpis.readmission_rate(_measure_gold(spark, data_dir))
 
 
 def kpi_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,7 +419,7 @@ def department_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_encounter_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    gold = materialise(_gold(spark, data_dir), "gold")
+    gold = materialise(_measure_gold(spark, data_dir), "gold")
     return reports.patient_encounter_history(gold, readmission.readmission_flags(gold))
 
 
@@ -455,8 +455,10 @@ def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and missing values in one row (the preview is a side output of the plan)."""
-    return cleaning_job.raw_profile_job(spark.read.parquet(_path(data_dir, "encounters_raw"))).summary
+    """Counts and missing values in one row; the first rows are registered as the view ``raw_preview``."""
+    found = cleaning_job.raw_profile_job(spark.read.parquet(_path(data_dir, "encounters_raw")))
+    found.preview.createOrReplaceTempView("raw_preview")
+    return found.summary
 
 
 def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:

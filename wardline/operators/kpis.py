@@ -116,14 +116,15 @@ def readmission_rate(
 ) -> DataFrame:
     """kpi_10: mean readmission flag over all eligible stays (first stays included).
 
-    Gold rows join the aggregation with a null flag, so a group without
-    eligible stays still gets its (null) row.
+    With ``by``, gold rows join the aggregation with a null flag, so a group
+    without eligible stays still gets its (null) row; a total always has one.
     """
     if flags is None:
         flags = readmission_flags(gold, days, by)
-    every = gold.select(*by, F.lit(None).cast("double").alias("flag"))
     stays = flags.select(*by, F.col("is_30d_readmission").cast("double").alias("flag"))
-    rate = every.unionByName(stays).groupBy(*by).agg(F.avg("flag").alias("rate"))
+    if by:
+        stays = gold.select(*by, F.lit(None).cast("double").alias("flag")).unionByName(stays)
+    rate = stays.groupBy(*by).agg(F.avg("flag").alias("rate"))
     return _rows(rate, by, [("kpi_10", kpi_text(F.col("rate"), 6), _null_text())])
 
 

@@ -253,7 +253,7 @@ def frequent_attenders(gold: DataFrame, k: int = 10) -> DataFrame:
     return top.select(rank.alias("attender_rank"), "patient_id", "encounters", "admitted")
 
 
-def approx_distinct_patients(gold: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_patients(gold: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog estimate of distinct non-null patients, and the exact row count."""
     return gold.agg(
         F.approx_count_distinct("patient_id", rsd).cast("double").alias("distinct_patients_estimate"),

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from wardline.functions.text import strip_spaces
 
-# A vocabulary at most this many rows is broadcast to every task; a larger
-# one falls back to a shuffled join.
-BROADCAST_LIMIT = 100_000
-
 
 class VocabularyError(ValueError):
     """A vocabulary that cannot serve as a lookup."""
@@ -19,14 +15,12 @@ class VocabularyError(ValueError):
 class Vocabulary:
     """A validated ``(domain, raw_value, canonical_value)`` lookup relation."""
 
-    def __init__(self, table: DataFrame, rows: int):
+    def __init__(self, table: DataFrame):
         self.table = table
-        self.rows = rows
 
     def domain(self, name: str) -> DataFrame:
-        """The ``(raw_value, canonical_value)`` pairs of one domain, broadcast when small."""
-        pairs = self.table.filter(F.col("domain") == F.lit(name)).select("raw_value", "canonical_value")
-        return F.broadcast(pairs) if self.rows <= BROADCAST_LIMIT else pairs
+        """The ``(raw_value, canonical_value)`` pairs of one domain; Spark broadcasts them while they are small."""
+        return self.table.filter(F.col("domain") == F.lit(name)).select("raw_value", "canonical_value")
 
     def lookup(self, df: DataFrame, column: str, domain: str, output: str) -> DataFrame:
         """Left-join ``df[column]`` to the domain's raw values; ``output`` is the canonical value or null."""
@@ -64,7 +58,7 @@ def validate(code_map: DataFrame) -> Vocabulary:
             problems.append(f"{s['domain']}: repeated raw_value")
     if problems:
         raise VocabularyError("unusable vocabulary: " + "; ".join(problems))
-    return Vocabulary(table, sum(s["rows"] for s in stats))
+    return Vocabulary(table)
 
 
 def load_code_map(spark: SparkSession, source: str, fmt: str = "parquet") -> Vocabulary:
