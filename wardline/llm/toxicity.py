@@ -24,6 +24,7 @@ from wardline.llm.tables import stored, texts
 
 ORDER, SYMBOLS, SPACE = 4, 32, 26
 _STRONGEST = 3
+_SLOTS = 1 << 23
 
 
 def _symbols() -> np.ndarray:
@@ -115,6 +116,26 @@ def _count(training: DataFrame) -> np.ndarray:
     return counts
 
 
+def _likely_in(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` (doc_id, text) without nearly all rows whose id is not in ``ids``.
+
+    The ids are kept as bits of a map of fixed size, so that a join needs to
+    move only the texts it is for. The fuller the map, the less it leaves out; no wanted row goes.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(_SLOTS)) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    used = np.zeros((_SLOTS // 32768, 4096), np.uint8)
+    for row in parts.collect():
+        used[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+
+    def choose(batches):
+        known = np.unpackbits(used.reshape(-1), bitorder="little").view(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(known[batch.column("slot").to_numpy() - 1])).select(["doc_id", "text"])
+
+    return documents.withColumn("slot", slot).mapInArrow(choose, documents.schema)
+
+
 def _calibrate(strength: DataFrame) -> tuple[float, float]:
     """Slope and offset that turn ``strength`` into log odds, from ``toxic`` over its histogram."""
     step = 0.01
@@ -146,7 +167,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = known.where(_fold(F.col("doc_id")) != 0)
-    training = texts(documents).join(known.where(_fold(F.col("doc_id")) > 1), "doc_id").select("text", "toxic")
+    counted = known.where(_fold(F.col("doc_id")) > 1)
+    training = _likely_in(texts(documents), counted).join(counted, "doc_id").select("text", "toxic")
     ratios = likelihood_ratios(_count(training))
 
     def score(batches):
