@@ -11,6 +11,7 @@ from tests.fixture_rows import RAW_SCHEMA, ROWS
 from wardline.plans.cleaning import CleaningRun
 from wardline.plans.incremental import IncrementalSilver
 from wardline.sources.vocabulary import load_code_map
+from wardline.streaming.ingest import maintain_silver
 
 
 def _bag(df):
@@ -39,3 +40,24 @@ def test_daily_partials_sum_to_daily_activity(spark, data_dir, scratch_dir):
     store.apply(spark.createDataFrame(ROWS[8:], RAW_SCHEMA), "b")
     rows = store.daily_activity().collect()
     assert sum(r.encounters for r in rows) == 14
+
+
+def test_replacing_a_batch_rebuilds_the_months_it_leaves(spark, data_dir, scratch_dir):
+    vocab = load_code_map(spark, os.path.join(data_dir, "sf0.001", "code_map.parquet"))
+    store = IncrementalSilver(spark, os.path.join(scratch_dir, "store3"), vocab)
+    january, february = (spark.createDataFrame([row], RAW_SCHEMA) for row in (ROWS[0], ROWS[2]))
+    store.apply(january, "0")
+    store.apply(february, "0")
+    assert [r.encounter_id for r in store.silver().collect()] == ["e03"]
+    assert sum(r.encounters for r in store.daily_activity().collect()) == 1
+
+
+def test_a_new_stream_keeps_earlier_rows(spark, data_dir, scratch_dir):
+    vocab = load_code_map(spark, os.path.join(data_dir, "sf0.001", "code_map.parquet"))
+    store = IncrementalSilver(spark, os.path.join(scratch_dir, "store4"), vocab)
+    for k, row in enumerate((ROWS[0], ROWS[2])):
+        landed = os.path.join(scratch_dir, f"landed{k}")
+        spark.createDataFrame([row], RAW_SCHEMA).write.parquet(landed)
+        stream = spark.readStream.schema(RAW_SCHEMA).parquet(landed)
+        maintain_silver(stream, store, os.path.join(scratch_dir, f"stream{k}")).awaitTermination()
+    assert sorted(r.encounter_id for r in store.silver().collect()) == ["e01", "e03"]

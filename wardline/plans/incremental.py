@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ from wardline.sources.encounters import raw_with_arrival
 from wardline.sources.vocabulary import Vocabulary
 
 BUCKET = "encounter_month"
+#: False on the one row that each rebuilt month holds besides its own, so that a month left empty is overwritten too.
+LIVE = "is_live"
 
 
 def raw_bucket() -> Column:
@@ -94,34 +97,43 @@ class IncrementalSilver:
     def daily_path(self) -> str:
         return f"{self.root}/daily_activity_partials"
 
-    def apply(self, batch: DataFrame, batch_id: str) -> list[int]:
+    def apply(self, batch: DataFrame, batch_id: str) -> list[datetime.date | None]:
         """Add a batch of raw rows and bring silver up to date; returns the touched months.
 
-        Replaying a batch id replaces that batch's bronze rows, so a restart
-        after a failure never loses or doubles rows.
+        Applying a batch id again replaces that batch's bronze rows, so a
+        restart after a failure never loses or doubles rows. The months it
+        touched before are rebuilt too. Ids must be unique among all
+        sources that feed the store.
         """
+        path = f"{self.bronze_path}/batch={batch_id}"
+        before = self._months(path)
         rows = raw_with_arrival(batch).withColumn(BUCKET, raw_bucket())
-        _by_bucket(rows).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.bronze_path}/batch={batch_id}")
-        touched = [
-            r[BUCKET]
-            for r in self.spark.read.parquet(f"{self.bronze_path}/batch={batch_id}")
-            .select(BUCKET)
-            .distinct()
-            .collect()
-        ]
+        _by_bucket(rows).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        touched = list(before | self._months(path))
         if touched:
             self.recompute(touched)
         return touched
 
+    def _months(self, path: str) -> set[datetime.date | None]:
+        """The months of a stored batch; none if it isn't there or holds no rows."""
+        try:
+            return {r[BUCKET] for r in self.spark.read.parquet(path).select(BUCKET).distinct().collect()}
+        except AnalysisException:
+            return set()
+
+    def _marks(self, days: list) -> DataFrame:
+        return self.spark.createDataFrame([(d,) for d in days], f"{BUCKET} date").withColumn(LIVE, F.lit(False))
+
     def recompute(self, days: list) -> None:
         """Rebuild silver and daily partials of the given months from all their bronze rows."""
         bronze = self.spark.read.parquet(self.bronze_path).filter(_in_partitions(days))
         run = CleaningRun(bronze.drop("batch", BUCKET), self.vocab, self.start, self.end)
-        silver = run.silver.withColumn(BUCKET, silver_bucket())
+        silver = run.silver.withColumn(BUCKET, silver_bucket()).withColumn(LIVE, F.lit(True))
+        silver = silver.unionByName(self._marks(days), allowMissingColumns=True)
         _by_bucket(silver).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             BUCKET
         ).parquet(self.silver_path)
-        stored = self.spark.read.parquet(self.silver_path).filter(_in_partitions(days))
+        stored = self.spark.read.parquet(self.silver_path).filter(_in_partitions(days)).filter(LIVE)
         gold = publish.publish_gold(stored.select(*SILVER_COLUMNS, BUCKET), self.start, self.end)
         per_bucket = (
             gold.groupBy(BUCKET, "encounter_date", "encounter_type")
@@ -131,18 +143,20 @@ class IncrementalSilver:
                 F.sum("is_high_acuity").cast("bigint").alias("high_acuity"),
             )
         )
+        per_bucket = per_bucket.withColumn(LIVE, F.lit(True)).unionByName(self._marks(days), allowMissingColumns=True)
         _by_bucket(per_bucket).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             BUCKET
         ).parquet(self.daily_path)
 
     def silver(self) -> DataFrame:
         """The maintained silver table."""
-        return self.spark.read.parquet(self.silver_path).select(*SILVER_COLUMNS)
+        return self.spark.read.parquet(self.silver_path).filter(LIVE).select(*SILVER_COLUMNS)
 
     def daily_activity(self) -> DataFrame:
         """Daily encounters by type over the maintained gold: the per-bucket partials summed."""
         return (
             self.spark.read.parquet(self.daily_path)
+            .filter(LIVE)
             .groupBy("encounter_date", "encounter_type")
             .agg(
                 F.sum("encounters").cast("bigint").alias("encounters"),

@@ -3,8 +3,8 @@
 Raw rows arrive as a stream (for example Parquet files landing in a folder in
 ``loaded_at`` order). Each micro-batch goes through
 :class:`wardline.plans.incremental.IncrementalSilver`: it is stored in bronze
-under its batch id, and silver is rebuilt only for the patient-days the
-batch touches. Late rows are never dropped; they may change earlier output
+under the ids of its stream and batch, and silver is rebuilt only for the
+months the batch touches. Late rows are never dropped; they may change earlier output
 (remove a duplicate, renumber synthetic ID suffixes), exactly as a full
 rebuild would. The streaming checkpoint records committed batches; a batch
 replayed after a failure overwrites its own bronze rows, so stopping and
@@ -14,6 +14,7 @@ restarting at any point loses and doubles nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -39,14 +40,19 @@ def maintain_silver(
     available, in as many batches as the source's limits give, then stops.
     """
 
+    # A stream keeps its id while its checkpoint lives; a new one counts batches from 0 again.
+    stream_id: Future[str] = Future()
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, str(batch_id))
+        store.apply(batch, f"{stream_id.result()}-{batch_id}")
         if after_batch is not None:
             after_batch(store, batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    query = writer.start()
+    stream_id.set_result(str(query.id))
+    return query
 
 
 def kpi_refresher(target: str) -> Callable[[IncrementalSilver, int], None]:
