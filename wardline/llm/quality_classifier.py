@@ -80,6 +80,7 @@ def _features(m: Measures) -> np.ndarray:
 
 
 LEVELS = 5
+_SHARE = np.dtype([("bucket", np.int32), ("share", np.float64)])
 
 
 def _score(weights: np.ndarray, features: np.ndarray) -> float:
@@ -111,14 +112,17 @@ def estimate_labels(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
     return chance
 
 
+def _packed(features: np.ndarray) -> bytes:
+    """Each bucket once, with its share of the score: all that training needs of a document."""
+    share = np.r_[np.full(len(features) - LEVELS, 1 / max(len(features) - LEVELS, 1)), np.ones(LEVELS)]
+    buckets, place = np.unique(features, return_inverse=True)
+    return np.rec.fromarrays([buckets, np.bincount(place, share)], dtype=_SHARE).tobytes()
+
+
 def _fit(rows: list[np.ndarray], target: np.ndarray, rounds: int = 300, rate: float = 4.0, decay: float = 1e-4) -> np.ndarray:
-    """Logistic regression of ``target`` by gradient steps with per-bucket scaling."""
+    """Logistic regression of ``target`` on packed ``rows`` by gradient steps with per-bucket scaling."""
     weights, scale = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-8)
-    parts = []
-    for i, r in enumerate(rows):
-        share = np.r_[np.full(len(r) - LEVELS, 1 / max(len(r) - LEVELS, 1)), np.ones(LEVELS)]
-        buckets, place = np.unique(r, return_inverse=True)
-        parts.append((buckets, np.full(len(buckets), i), np.bincount(place, share)))
+    parts = [(r["bucket"], np.full(len(r), i), r["share"]) for i, r in enumerate(rows)]
     at, doc, part = (np.concatenate(c) for c in zip(*parts))
     for _ in range(rounds):
         odds = np.bincount(doc, weights[at] * part, len(rows)) + weights[-1]
@@ -149,7 +153,7 @@ def train_scorer(documents: DataFrame, sample_docs: int = 4000) -> np.ndarray:
             for text, use in zip(batch.column("text"), batch.column("chosen")):
                 m = Measures(text.as_py())
                 votes.append(int("".join(map(str, _votes(m))), 3))
-                features.append(_features(m).tobytes() if use.as_py() else None)
+                features.append(_packed(_features(m)) if use.as_py() else None)
             yield pa.RecordBatch.from_arrays([pa.array(votes, pa.int32()), pa.array(features, pa.binary())], names=["votes", "features"])
 
     voted = stored(sampled.mapInArrow(vote, "votes int, features binary"), "quality-votes")
@@ -162,7 +166,7 @@ def train_scorer(documents: DataFrame, sample_docs: int = 4000) -> np.ndarray:
         patterns = codes[:, None] // 3 ** np.arange(labellers)[::-1] % 3
         chance = dict(zip(codes.tolist(), estimate_labels(patterns, np.array([r["count"] for r in counted], float))))
         sample = voted.where("features IS NOT NULL").orderBy("votes", "features").collect()
-        rows = [np.frombuffer(r["features"], np.int32) for r in sample]
+        rows = [np.frombuffer(r["features"], _SHARE) for r in sample]
         weights = _fit(rows, np.array([chance[r["votes"]] for r in sample])) if rows else np.zeros(BUCKETS + 1)
     return weights
 
