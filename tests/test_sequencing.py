@@ -64,3 +64,23 @@ def test_empty_input(spark):
     got = sequence_within(df, ["a"], [F.col("b").asc()], seq="rn", lag={"p": "b"})
     assert got.count() == 0
     assert got.columns == ["a", "b", "rn", "p"]
+
+
+def test_groups_that_span_many_batches(spark):
+    # Three rows a batch: every group continues over batches, some over partitions too.
+    df = spark.createDataFrame(_rows(400, 3), "id long, k string, d int, o int, v int")
+    wanted = dict(seq="seq", size="size", lag={"prev_v": "v"}, ffill={"fill_v": "v"}, num_partitions=3)
+    order = [F.col("o").asc(), F.col("id").asc()]
+    cols = ["id", "seq", "size", "prev_v", "fill_v"]
+    whole = sequence_within(df, ["k"], order, **wanted).select(cols).collect()
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3")
+    try:
+        small = sequence_within(df, ["k"], order, **wanted).select(cols).collect()
+    finally:
+        spark.conf.set(setting, before)
+    w = Window.partitionBy("k").orderBy("o", "id")
+    want = df.select("id", F.row_number().over(w).alias("seq")).collect()
+    assert sorted(small) == sorted(whole)
+    assert sorted((r.id, r.seq) for r in small) == sorted((r.id, r.seq) for r in want)

@@ -12,9 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SEQ = "_sq_lseq"
-SIZE = "_sq_lsize"
 FIRST = "_sq_first"
-LAST = "_sq_last"
+END = "_sq_end"
 
 
 def _same_as_previous(values: pa.Array) -> np.ndarray:
@@ -29,50 +28,68 @@ def _same_as_previous(values: pa.Array) -> np.ndarray:
 
 
 def sequence_partition(batches, keys, lag, ffill):
-    """Number rows within each key group of one sorted partition.
+    """Number rows within each key group of one sorted partition, batch by batch.
 
-    Adds the local sequence (1-based), local group size, whether the row is
-    in the partition's first or last group, the previous row's value of each
-    ``lag`` column (null at a group start) and the last non-null value so
-    far of each ``ffill`` column within the group. ``lag`` and ``ffill`` are
-    lists of ``(source column, output column)`` pairs. Groups that continue
-    across partition boundaries are completed later from partition summaries.
+    Adds the local sequence (1-based), whether the row is in the partition's
+    first group, whether it is the partition's last row, the previous row's
+    value of each ``lag`` column (null at a group start) and the last
+    non-null value so far of each ``ffill`` column within the group. ``lag``
+    and ``ffill`` are lists of ``(source column, output column)`` pairs.
+
+    At most two batches are held: each starts from the last finished row of
+    the one before, and is handed on once another batch follows. Groups that
+    continue across partition boundaries are completed later from partition
+    summaries.
     """
-    batches = list(batches)
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches).combine_chunks()
-    n = table.num_rows
-    if n == 0:
-        return
+    finished = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        if finished is not None:
+            yield finished
+        finished = _number(batch, finished, keys, lag, ffill)
+    if finished is not None:
+        end = np.zeros(finished.num_rows, dtype=bool)
+        end[-1] = True
+        yield finished.set_column(finished.schema.get_field_index(END), END, pa.array(end))
+
+
+def _number(batch, before, keys, lag, ffill):
+    """The batch with its added columns; ``before`` is the finished batch ahead of it, if any."""
+    tail = before.slice(before.num_rows - 1) if before is not None else None
+    skip = 0 if tail is None else 1
+    n = batch.num_rows + skip
+
+    def with_tail(source, tail_column=None):
+        values = batch.column(source)
+        return pa.concat_arrays([tail.column(tail_column or source), values]) if skip else values
+
     start = np.zeros(n, dtype=bool)
     start[0] = True
     if n > 1:
         same = np.ones(n - 1, dtype=bool)
         for key in keys:
-            same &= _same_as_previous(table.column(key).combine_chunks())
+            same &= _same_as_previous(with_tail(key))
         start[1:] = ~same
     idx = np.arange(n, dtype=np.int64)
     group_start = np.maximum.accumulate(np.where(start, idx, 0))
-    group_id = np.cumsum(start) - 1
-    sizes = np.bincount(group_id)
-    columns = {name: table.column(name) for name in table.column_names}
-    columns[SEQ] = pa.array(idx - group_start + 1, pa.int64())
-    columns[SIZE] = pa.array(sizes[group_id].astype(np.int64), pa.int64())
-    columns[FIRST] = pa.array(group_id == 0)
-    columns[LAST] = pa.array(group_id == group_id[-1])
+    counted = tail.column(SEQ)[0].as_py() if skip else 1
+    in_first = tail.column(FIRST)[0].as_py() if skip else True
+
+    columns = {name: batch.column(name) for name in batch.schema.names}
+    columns[SEQ] = pa.array((idx - group_start + np.where(group_start == 0, counted, 1))[skip:])
+    columns[FIRST] = pa.array(((group_start == 0) & in_first)[skip:])
+    columns[END] = pa.array(np.zeros(batch.num_rows, dtype=bool))
     start_mask = pa.array(start)
     prev_idx = pa.array(np.maximum(idx - 1, 0))
     for name, out in lag:
-        src = table.column(name).combine_chunks()
-        taken = pc.take(src, prev_idx)
-        columns[out] = pc.if_else(start_mask, pa.nulls(n, src.type), taken)
+        src = with_tail(name)
+        columns[out] = pc.if_else(start_mask, pa.nulls(n, src.type), pc.take(src, prev_idx)).slice(skip)
     for name, out in ffill:
-        src = table.column(name).combine_chunks()
+        src = with_tail(name, out)
         valid = np.asarray(pc.is_valid(src).to_numpy(zero_copy_only=False), dtype=bool)
         last_valid = np.maximum.accumulate(np.where(valid, idx, -1))
         inside = pa.array(last_valid >= group_start)
         taken = pc.take(src, pa.array(np.maximum(last_valid, 0)))
-        columns[out] = pc.if_else(inside, taken, pa.nulls(n, src.type))
-    result = pa.table(columns)
-    yield from result.to_batches(max_chunksize=10_000)
+        columns[out] = pc.if_else(inside, taken, pa.nulls(n, src.type)).slice(skip)
+    return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))

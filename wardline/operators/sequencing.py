@@ -9,15 +9,18 @@ the same work without ever gathering a group into one task:
    The tie column lets the range partitioner split even a group of
    identical rows across many partitions, so partitions stay balanced.
 2. One Arrow pass per partition (``mapInArrow``) numbers rows inside each
-   group, takes the previous row's values and fills values forward.
+   group, takes the previous row's values and fills values forward. It works
+   batch by batch, so its memory does not depend on the partition's size.
 3. The result is stored as a table in the shared checkpoint folder, freezing
    the numbering and cutting lineage.
 4. At most two summary rows per partition (its first and last row) are
    collected; the driver works out, for the few groups that cross a
-   partition boundary, how many rows and which last values came before and
-   after. That table has one row per partition, so its size is bounded by
+   partition boundary, how many rows and which last values came before.
+   That table has one row per partition, so its size is bounded by
    the partition count, not by the data, and it is broadcast.
 5. A final projection adds the carried counts and values.
+6. Group sizes, when asked for, come from an aggregation and are joined back
+   on the group and its partition, so a hot group's rows stay spread.
 
 With no group keys, the whole input is one group and the sequence is a
 global row number (1..N) in the given order.
@@ -41,7 +44,7 @@ cloudpickle.register_pickle_by_value(kernels)
 _TIE = "_sq_tie"
 _PID = "_sq_pid"
 _CB = "_sq_carry_before"
-_CA = "_sq_carry_after"
+_SIZE = "_sq_size"
 
 
 def sequence_within(
@@ -104,9 +107,8 @@ def sequence_within(
 
     out_fields = list(ranged.schema.fields) + [
         StructField(kernels.SEQ, LongType(), True),
-        StructField(kernels.SIZE, LongType(), True),
         StructField(kernels.FIRST, BooleanType(), True),
-        StructField(kernels.LAST, BooleanType(), True),
+        StructField(kernels.END, BooleanType(), True),
     ]
     out_fields += [StructField(out, types[src], True) for src, out in lag_pairs]
     out_fields += [StructField(out, types[src], True) for src, out in ffill_pairs]
@@ -117,16 +119,14 @@ def sequence_within(
     local = materialise(ranged.mapInArrow(kernel, StructType(out_fields)), "sequence-local")
 
     first_row = F.col(kernels.FIRST) & (F.col(kernels.SEQ) == 1)
-    last_row = F.col(kernels.LAST) & (F.col(kernels.SEQ) == F.col(kernels.SIZE))
-    summary_cols = [_PID, kernels.SEQ, kernels.SIZE, kernels.FIRST, kernels.LAST] + keys
+    summary_cols = [_PID, kernels.SEQ, kernels.FIRST, kernels.END] + keys
     summary_cols += sorted({src for src, _ in lag_pairs}) + [out for _, out in ffill_pairs]
-    summary = local.filter(first_row | last_row).select(*dict.fromkeys(summary_cols)).collect()
+    summary = local.filter(first_row | F.col(kernels.END)).select(*dict.fromkeys(summary_cols)).collect()
 
     carries = _carries(summary, keys, lag_pairs, ffill_pairs)
     carry_fields = [
         StructField(_PID, LongType(), False),
         StructField(_CB, LongType(), False),
-        StructField(_CA, LongType(), False),
     ]
     carry_fields += [StructField("_c" + out, types[src], True) for src, out in lag_pairs]
     carry_fields += [StructField("_c" + out, types[src], True) for src, out in ffill_pairs]
@@ -134,14 +134,14 @@ def sequence_within(
 
     joined = local.join(F.broadcast(carry_df), on=_PID, how="left")
     first_group = F.col(kernels.FIRST)
-    last_group = F.col(kernels.LAST)
     before = F.when(first_group, F.col(_CB)).otherwise(F.lit(0))
-    after = F.when(last_group, F.col(_CA)).otherwise(F.lit(0))
+    if size:
+        joined = _with_sizes(joined, local, keys)
     result = [F.col(c) for c in original]
     if seq:
         result.append((F.col(kernels.SEQ) + before).alias(seq))
     if size:
-        result.append((F.col(kernels.SIZE) + before + after).alias(size))
+        result.append(F.col(_SIZE).alias(size))
     partition_first = first_group & (F.col(kernels.SEQ) == 1)
     for (out_name, _), (_, internal) in zip(lag.items(), lag_pairs):
         result.append(F.when(partition_first, F.col("_c" + internal)).otherwise(F.col(internal)).alias(out_name))
@@ -151,54 +151,42 @@ def sequence_within(
     return joined.select(*result)
 
 
+def _with_sizes(rows: DataFrame, local: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each row's group size, joined on the group and the range partition that holds the row."""
+    sizes = local.groupBy(*keys).agg(F.count(F.lit(1)).alias(_SIZE), F.collect_set(_PID).alias("_sq_pids"))
+    named = [F.col(k).alias(f"_sq_key{i}") for i, k in enumerate(keys)]
+    sizes = sizes.select(*named, _SIZE, F.explode("_sq_pids").alias("_sq_size_pid"))
+    match = F.col(_PID) == F.col("_sq_size_pid")
+    for i, key in enumerate(keys):
+        match &= F.col(key).eqNullSafe(F.col(f"_sq_key{i}"))
+    return rows.join(sizes, match, "left")
+
+
 def _carries(summary, keys, lag_pairs, ffill_pairs):
-    """Per partition: rows of its first group before it, of its last group after it, carried values."""
+    """Per partition: how many rows of its first group lie before it, and the values carried into it."""
     parts: dict[int, dict] = {}
     for row in summary:
         entry = parts.setdefault(row[_PID], {})
         if row[kernels.FIRST] and row[kernels.SEQ] == 1:
             entry["first"] = row
-        if row[kernels.LAST] and row[kernels.SEQ] == row[kernels.SIZE]:
+        if row[kernels.END]:
             entry["last"] = row
-    order = sorted(parts)
 
     def key_of(row):
         return tuple(row[k] for k in keys)
 
-    before: dict[int, int] = {}
-    carried: dict[int, dict] = {}
+    rows = []
     prev = None
-    for pid in order:
+    for pid in sorted(parts):
         first, last = parts[pid]["first"], parts[pid]["last"]
-        single = bool(first[kernels.LAST])
-        if prev is not None and prev["key"] == key_of(first):
-            before[pid] = prev["count"]
-            carried[pid] = prev["values"]
-        else:
-            before[pid] = 0
-            carried[pid] = {}
-        values = {}
-        for src, out in lag_pairs:
-            values[out] = last[src]
+        single = last[kernels.FIRST]
+        continues = prev is not None and prev["key"] == key_of(first)
+        before = prev["count"] if continues else 0
+        carried = prev["values"] if continues else {}
+        rows.append((pid, before, *[carried.get(out) for _, out in lag_pairs + ffill_pairs]))
+        values = {out: last[src] for src, out in lag_pairs}
         for _, out in ffill_pairs:
             own = last[out]
-            values[out] = own if own is not None else (carried[pid].get(out) if single else None)
-        count = before[pid] + last[kernels.SIZE] if single else last[kernels.SIZE]
-        prev = {"key": key_of(last), "count": count, "values": values}
-
-    after: dict[int, int] = {}
-    nxt = None
-    for pid in reversed(order):
-        first, last = parts[pid]["first"], parts[pid]["last"]
-        single = bool(first[kernels.LAST])
-        after[pid] = nxt["count"] if nxt is not None and nxt["key"] == key_of(last) else 0
-        count = after[pid] + first[kernels.SIZE] if single else first[kernels.SIZE]
-        nxt = {"key": key_of(first), "count": count}
-
-    rows = []
-    for pid in order:
-        row = [pid, before[pid], after[pid]]
-        row += [carried[pid].get(out) for _, out in lag_pairs]
-        row += [carried[pid].get(out) for _, out in ffill_pairs]
-        rows.append(tuple(row))
+            values[out] = own if own is not None or not single else carried.get(out)
+        prev = {"key": key_of(last), "count": last[kernels.SEQ] + (before if single else 0), "values": values}
     return rows

@@ -125,11 +125,16 @@ class CleaningRun:
     def id_flags(self) -> DataFrame:
         return identity.flag_missing_ids(self.deduplicated)
 
+    def _sequenced(self, keep=None) -> DataFrame:
+        """ID-less rows numbered per patient and date, among all rows or those that ``keep`` selects."""
+        branches = [identity.flag_missing_ids(self._deduplicated_where(has_id)) for has_id in (True, False)]
+        if keep is not None:
+            branches = [branch.filter(keep) for branch in branches]
+        return identity.sequence_missing_ids(*branches)
+
     @cached_property
     def id_sequence(self) -> DataFrame:
-        with_id = identity.flag_missing_ids(self._deduplicated_where(True))
-        without_id = identity.flag_missing_ids(self._deduplicated_where(False))
-        return identity.sequence_missing_ids(with_id, without_id)
+        return self._sequenced()
 
     @cached_property
     def synthetic(self) -> DataFrame:
@@ -142,7 +147,9 @@ class CleaningRun:
 
     @cached_property
     def gold(self) -> DataFrame:
-        return publish.publish_gold(self.silver, self.start, self.end)
+        """The reporting period, cut before IDs are repaired: numbering never crosses an encounter date."""
+        rows = identity.synthesise_ids(self._sequenced(publish.in_period(self.start, self.end)))
+        return publish.publish_gold(publish.publish_silver(rows), self.start, self.end)
 
     @cached_property
     def gold_for_measures(self) -> DataFrame:
