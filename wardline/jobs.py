@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators import audit, identity, kpis, profile, readmission, reports
-from wardline.operators.dedup import source_columns
+from wardline.operators import audit, identity, kpis, pathways, profile, readmission, reports
+from wardline.operators.dedup import first_arrivals, source_columns
 from wardline.plans import cleaning_job, export, kpi_job
 from wardline.plans.cleaning import CleaningRun
 from wardline.plans.incremental import IncrementalSilver
@@ -362,6 +362,22 @@ def readmissions_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.readmissions_by(_flags(spark, data_dir), "department")
 
 
+def readmission_rate_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per severity of the readmitting stay."""
+    return reports.readmissions_by(_flags(spark, data_dir), "severity_level")
+
+
+# -- pathways ----------------------------------------------------------------------------
+def continuous_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's overlapping stays joined into spells, so double entries do not inflate bed days."""
+    return pathways.continuous_spells(_measure_gold(spark, data_dir))
+
+
+def emergency_to_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each emergency encounter with the patient's next admission, to see how demand turns into beds."""
+    return pathways.emergency_to_admission(materialise(_gold(spark, data_dir), "gold"))
+
+
 # -- reports -----------------------------------------------------------------------------
 def department_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's encounters and share of the reporting year."""
@@ -408,6 +424,16 @@ def long_stay_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.long_stay_tail(_gold(spark, data_dir))
 
 
+def length_of_stay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays longer than their department's 99th percentile, for clinical review."""
+    return reports.length_of_stay_outliers(materialise(_gold(spark, data_dir), "gold"))
+
+
+def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's encounters known after every delay, to see when late rows stop mattering."""
+    return reports.reporting_completeness(first_arrivals(cleaning_run(spark, data_dir).business))
+
+
 def monthly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = materialise(_gold(spark, data_dir), "gold")
     return reports.monthly_kpi_trend(gold, readmission.readmission_flags(gold))

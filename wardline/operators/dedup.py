@@ -79,6 +79,11 @@ def deduplicate(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*BUSINESS_KEYS).agg(F.min(RAW_ORDER).alias(RAW_ORDER))
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """One row per business-key group with ``known_at``, the earliest arrival of any of its copies."""
+    return rows.groupBy(*BUSINESS_KEYS).agg(F.min(f"{RAW_ORDER}.loaded_at").alias("known_at"))
+
+
 def source_columns(df: DataFrame) -> DataFrame:
     """Add ``source_length_of_stay_days`` and ``source_loaded_at`` from the row's raw-order key."""
     raw_los = F.col(f"{RAW_ORDER}.length_of_stay_days")

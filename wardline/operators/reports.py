@@ -282,3 +282,61 @@ def approx_median_los_by_department(gold: DataFrame, accuracy: int = 10_000) ->
         F.count(F.lit(1)).alias("stays"),
         F.percentile_approx("length_of_stay_days", 0.5, accuracy).cast("bigint").alias("median_los"),
     )
+
+
+def length_of_stay_outliers(gold: DataFrame, percent: int = 99) -> DataFrame:
+    """Admitted valid spells longer than their department's exact ``percent``-th percentile of stay.
+
+    The percentile is the shortest stay that at least ``percent`` in a
+    hundred of the department's spells do not exceed. It is read off the
+    counts per stay length, so no department is gathered into one task.
+    """
+    cohort = stay_cohort(gold)
+    lengths = cohort.groupBy("department", "length_of_stay_days").agg(F.count(F.lit(1)).alias("_n"))
+    department = Window.partitionBy("department")
+    counted = lengths.withColumns(
+        {
+            "_upto": F.sum("_n").over(department.orderBy("length_of_stay_days")),
+            "_all": F.sum("_n").over(department),
+        }
+    )
+    limits = (
+        counted.filter(F.col("_upto") * 100 >= F.col("_all") * percent)
+        .groupBy(F.col("department").alias("_department"))
+        .agg(F.min("length_of_stay_days").alias(f"p{percent}_days"))
+    )
+    longer = F.col("department").eqNullSafe(F.col("_department")) & (
+        F.col("length_of_stay_days") > F.col(f"p{percent}_days")
+    )
+    return cohort.join(limits, longer).select(
+        "encounter_id",
+        "patient_id",
+        "department",
+        "primary_diagnosis",
+        "severity_level",
+        "admission_date",
+        "discharge_date",
+        "length_of_stay_days",
+        f"p{percent}_days",
+    )
+
+
+def reporting_completeness(encounters: DataFrame) -> DataFrame:
+    """How much of each month's encounters was known after how many months.
+
+    ``encounters`` has one row per encounter with ``encounter_date`` and
+    ``known_at``, when its first record arrived. Months of arrival are those
+    of UTC; the delay is negative for records that came ahead of their month.
+    """
+    known = F.to_utc_timestamp("known_at", F.current_timezone())
+    delay = (F.year(known) - F.year("encounter_date")) * 12 + F.month(known) - F.month("encounter_date")
+    counts = (
+        encounters.filter(F.col("encounter_date").isNotNull())
+        .groupBy(F.trunc("encounter_date", "month").alias("encounter_month"), delay.cast("int").alias("delay_months"))
+        .agg(F.count(F.lit(1)).alias("new_encounters"))
+    )
+    month = Window.partitionBy("encounter_month")
+    upto = F.sum("new_encounters").over(month.orderBy("delay_months"))
+    return counts.withColumn("known_encounters", upto).withColumn(
+        "known_share", _ratio(F.col("known_encounters"), F.sum("new_encounters").over(month))
+    )
