@@ -3,23 +3,22 @@
 ``data_dir`` is a folder holding the raw extract ``encounters_raw``, the
 second feed ``encounters_text_feed``, the vocabulary ``code_map`` and the
 benchmark values ``kpi_benchmarks`` as Parquet. Every function returns a
-DataFrame; jobs that store tables write them under a fresh run folder in the
-session's checkpoint folder and return what they stored.
+DataFrame; jobs that store tables return what they stored, and
+``wardline.sources.outputs.stored_table`` finds it again by name.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardline.operators import audit, identity, kpis, pathways, profile, readmission, reports
-from wardline.operators.dedup import first_arrivals, source_columns
+from wardline.operators.dedup import first_arrivals
 from wardline.plans import cleaning_job, export, kpi_job
 from wardline.plans.cleaning import CleaningRun
 from wardline.plans.incremental import IncrementalSilver
-from wardline.schema import BUSINESS_KEYS, DATE_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
+from wardline.schema import SILVER_COLUMNS
 from wardline.session import materialise, run_dir
-from wardline.sources import encounters, vocabulary
+from wardline.sources import encounters, outputs, vocabulary
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -52,10 +51,6 @@ def _flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return readmission.readmission_flags(_gold(spark, data_dir))
 
 
-_STD = list(RAW_COLUMNS)
-_PARSED = _STD + [f"{c}_parsed" for c in DATE_COLUMNS]
-
-
 # -- sources ---------------------------------------------------------------------------
 def read_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw extract's eleven required columns, unchanged; fails naming a missing one."""
@@ -75,133 +70,92 @@ def code_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- standardise and check dates ---------------------------------------------------------
 def standardised_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven raw columns as trimmed text, empty as null, IDs, categories and the admitted flag lower-cased."""
-    return cleaning_run(spark, data_dir).standardised.select(*_STD)
+    return cleaning_run(spark, data_dir).stage("standardised_text")
 
 
 def parsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised texts plus the three day-month-year dates parsed (null when unreadable or impossible)."""
-    return cleaning_run(spark, data_dir).parsed.select(*_PARSED)
+    return cleaning_run(spark, data_dir).stage("parsed_dates")
 
 
 def spell_date_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with whether it has a discharge date and whether discharge is on or after admission."""
-    return cleaning_run(spark, data_dir).spell_flags.select(
-        *_PARSED, "has_discharge_date", "is_discharge_on_or_after_admission"
-    )
+    return cleaning_run(spark, data_dir).stage("spell_date_flags")
 
 
 def valid_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that pass the spell date checks, any encounter type."""
-    return cleaning_run(spark, data_dir).valid.select(*_PARSED)
+    return cleaning_run(spark, data_dir).stage("valid_spells")
 
 
 def rejected_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows the spell date checks drop, with the reason, for inspection."""
-    return cleaning_run(spark, data_dir).rejected.select(*_STD, "reason")
+    return cleaning_run(spark, data_dir).stage("rejected_spells")
 
 
 # -- normalise ---------------------------------------------------------------------------
-def _normalised(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    return cleaning_run(spark, data_dir).normalised_all.select("encounter_id", column, f"{column}_clean")
-
-
 def normalised_encounter_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's encounter type spelling with its standard type (null when unlisted)."""
-    return _normalised(spark, data_dir, "encounter_type")
+    return cleaning_run(spark, data_dir).stage("normalised_encounter_type")
 
 
 def normalised_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's department spelling with its standard department (null when unlisted)."""
-    return _normalised(spark, data_dir, "department")
+    return cleaning_run(spark, data_dir).stage("normalised_department")
 
 
 def normalised_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's severity spelling with its standard level (null when unlisted)."""
-    return _normalised(spark, data_dir, "severity_level")
+    return cleaning_run(spark, data_dir).stage("normalised_severity")
 
 
 def normalised_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's diagnosis spelling with its standard group (null when unlisted)."""
-    return _normalised(spark, data_dir, "primary_diagnosis")
+    return cleaning_run(spark, data_dir).stage("normalised_diagnosis")
 
 
 def normalised_admitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's admitted flag text mapped to 1 or 0 (null when unrecognised)."""
-    return _normalised(spark, data_dir, "is_admitted")
+    return cleaning_run(spark, data_dir).stage("normalised_admitted")
 
 
 def missing_category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid spells with their looked-up categories and a flag for each category that found no match."""
-    return cleaning_run(spark, data_dir).enriched.select(
-        "encounter_id",
-        "patient_id",
-        "encounter_type_clean",
-        "department_clean",
-        "primary_diagnosis_clean",
-        "severity_level_clean",
-        "flag_missing_encounter_type",
-        "flag_missing_department",
-        "flag_missing_diagnosis",
-        "flag_missing_severity",
-    )
+    return cleaning_run(spark, data_dir).stage("missing_category_flags")
 
 
 def imputed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid spells with each category's standard value or its placeholder."""
-    return cleaning_run(spark, data_dir).enriched.select(
-        "encounter_id",
-        "patient_id",
-        "encounter_type_final",
-        "department_final",
-        "primary_diagnosis_final",
-        "severity_level_final",
-    )
+    return cleaning_run(spark, data_dir).stage("imputed_categories")
 
 
 # -- rules -------------------------------------------------------------------------------
 def recomputed_los(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid spells with length of stay recomputed from the parsed dates."""
-    return cleaning_run(spark, data_dir).enriched.select(
-        "encounter_id",
-        "patient_id",
-        F.col("admission_date_parsed").alias("admission_date"),
-        F.col("discharge_date_parsed").alias("discharge_date"),
-        "length_of_stay_days_final",
-    )
+    return cleaning_run(spark, data_dir).stage("recomputed_los")
 
 
 def los_mismatch_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid spells whose recorded length of stay is missing or disagrees with the dates."""
-    return cleaning_run(spark, data_dir).enriched.select(
-        "encounter_id", "patient_id", "length_of_stay_days_int", "length_of_stay_days_final", "los_mismatch_flag"
-    )
+    return cleaning_run(spark, data_dir).stage("los_mismatch_flags")
 
 
 def derived_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid spells with admission derived from the standard encounter type."""
-    return cleaning_run(spark, data_dir).enriched.select(
-        "encounter_id", "patient_id", "encounter_type_final", "is_admitted_final"
-    )
+    return cleaning_run(spark, data_dir).stage("derived_admission")
 
 
 def admission_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid spells whose source admitted flag contradicts the standard encounter type."""
-    return cleaning_run(spark, data_dir).admission_audit.select(
-        "encounter_id", "patient_id", "encounter_type_final", "is_admitted_clean", "is_admitted_inconsistent_flag"
-    )
+    return cleaning_run(spark, data_dir).stage("admission_conflicts")
 
 
 def kpi_eligibility_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid spells marked for the length-of-stay and readmission measures."""
-    return cleaning_run(spark, data_dir).enriched.select(
-        "encounter_id", "patient_id", "is_admitted_final", "los_eligible_flag", "readmission_eligible_flag"
-    )
+    return cleaning_run(spark, data_dir).stage("kpi_eligibility_flags")
 
 
 # -- deduplicate and repair identifiers --------------------------------------------------
-_KEYS = list(BUSINESS_KEYS)
-
-
 def bronze_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row numbered 1..N in raw order, as an audit tracer."""
     raw = spark.read.parquet(_path(data_dir, "encounters_raw"))
@@ -210,37 +164,32 @@ def bronze_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business keys of every valid spell with its rank among equal rows and a duplicate flag."""
-    return cleaning_run(spark, data_dir).duplicate_flags.select(*_KEYS, "rn", "duplicate_row_flag")
+    return cleaning_run(spark, data_dir).stage("duplicate_flags")
 
 
 def deduplicated_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per business-key group, the first in raw order, with its source stay and arrival time."""
-    dedup = source_columns(cleaning_run(spark, data_dir).deduplicated)
-    return dedup.select(*_KEYS, "source_length_of_stay_days", "source_loaded_at")
+    return cleaning_run(spark, data_dir).stage("deduplicated_encounters")
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows deduplication removes, with their own source stay and arrival time."""
-    return cleaning_run(spark, data_dir).duplicate_rows.select(
-        *_KEYS, "rn", "source_length_of_stay_days", "source_loaded_at"
-    )
+    return cleaning_run(spark, data_dir).stage("duplicate_rows")
 
 
 def missing_id_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated encounters marked when they have no usable encounter ID."""
-    return cleaning_run(spark, data_dir).id_flags.select(*_KEYS, "needs_synth_id_flag")
+    return cleaning_run(spark, data_dir).stage("missing_id_flags")
 
 
 def missing_id_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """ID-less deduplicated encounters numbered and counted per patient and encounter date."""
-    return cleaning_run(spark, data_dir).id_sequence.select(*_KEYS, "seq_for_patient_day", "cnt_for_patient_day")
+    return cleaning_run(spark, data_dir).stage("missing_id_sequence")
 
 
 def synthetic_encounter_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated encounters with their final (kept or synthetic) encounter ID."""
-    return cleaning_run(spark, data_dir).synthetic.select(
-        *_KEYS, "encounter_id_clean", "encounter_id_was_synthetic_flag"
-    )
+    return cleaning_run(spark, data_dir).stage("synthetic_encounter_ids")
 
 
 def encounter_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,10 +265,10 @@ def kpi_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, compute the ten KPIs, store ``kpi_results`` (replacing it) and read it back."""
-    out = run_dir(spark, "kpi_results")
-    return kpi_job.kpi_results_job(
-        cleaning_run(spark, data_dir), target=f"{out}/kpi_results", gold_target=f"{out}/gold_encounters"
-    )
+    target = outputs.new_target(spark, "kpi_results")
+    stored = kpi_job.kpi_results_job(cleaning_run(spark, data_dir), target)
+    outputs.publish(spark, "kpi_results", target)
+    return stored
 
 
 def yearly_kpi_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,16 +474,20 @@ def kpi_benchmark_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- jobs that store tables --------------------------------------------------------------
 def encounter_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning flow, register stages as views, store silver and gold; return silver."""
-    out = run_dir(spark, "cleaning")
-    result = cleaning_job.encounter_cleaning_job(
-        cleaning_run(spark, data_dir), f"{out}/silver_encounters", f"{out}/gold_encounters"
-    )
+    names = ("cleaned_rows", "silver_encounters", "gold_encounters")
+    targets = [outputs.new_target(spark, name) for name in names]
+    result = cleaning_job.encounter_cleaning_job(cleaning_run(spark, data_dir), *targets)
+    for name, target in zip(names, targets):
+        outputs.publish(spark, name, target)
     return result.silver.select(*SILVER_COLUMNS)
 
 
 def silver_yearly_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "silver_by_year")
-    return export.silver_yearly_export(cleaning_run(spark, data_dir).silver, f"{out}/silver_encounters")
+    """Store silver by encounter year and report the rows of each year."""
+    target = outputs.new_target(spark, "silver_by_year")
+    written = export.silver_yearly_export(cleaning_run(spark, data_dir).silver, target)
+    outputs.publish(spark, "silver_by_year", target)
+    return written
 
 
 def two_feed_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators import dedup, identity, normalise, publish, rules, standardise
+from wardline.plans.stages import STAGES
 from wardline.schema import PERIOD_END, PERIOD_START
 from wardline.sources.encounters import raw_with_arrival
+from wardline.sources.sinks import write_table
 from wardline.sources.vocabulary import Vocabulary
 
 
@@ -33,6 +35,7 @@ class CleaningRun:
         self.vocab = vocab
         self.start = start
         self.end = end
+        self._stored = False
 
     # -- standardise and check dates -------------------------------------------------
     @cached_property
@@ -84,9 +87,11 @@ class CleaningRun:
 
         The ID test is applied right after standardising, before dates are
         parsed and categories looked up, so each row is cleaned only in the
-        branch it belongs to.
+        branch it belongs to. Once cleaned rows are stored, they are read instead.
         """
         ident = F.col("encounter_id")
+        if self._stored:
+            return self.deduplicated.filter(ident.isNotNull() if has_id else ident.isNull())
         std = self.standardised.filter(ident.isNotNull() if has_id else ident.isNull())
         valid = standardise.valid_spells(standardise.flag_spell_dates(standardise.parse_dates(std)))
         return dedup.deduplicate(dedup.business_rows(self._enrich(valid)))
@@ -120,6 +125,10 @@ class CleaningRun:
         """
         return dedup.deduplicate(self.business)
 
+    @cached_property
+    def deduplicated_with_source(self) -> DataFrame:
+        return dedup.source_columns(self.deduplicated)
+
     # -- repair identifiers ----------------------------------------------------------
     @cached_property
     def id_flags(self) -> DataFrame:
@@ -161,21 +170,13 @@ class CleaningRun:
         unkeyed = self.deduplicated.withColumn("encounter_id_clean", F.col("encounter_id"))
         return publish.publish_gold(publish.publish_silver(unkeyed), self.start, self.end)
 
-    def stages(self) -> dict[str, DataFrame]:
-        """Every stage by name, for registering as views."""
-        return {
-            "standardised_text": self.standardised,
-            "parsed_dates": self.parsed,
-            "spell_date_flags": self.spell_flags,
-            "valid_spells": self.valid,
-            "rejected_spells": self.rejected,
-            "normalised_categories": self.enriched,
-            "duplicate_flags": self.duplicate_flags,
-            "deduplicated_encounters": self.deduplicated,
-            "duplicate_rows": self.duplicate_rows,
-            "missing_id_flags": self.id_flags,
-            "missing_id_sequence": self.id_sequence,
-            "synthetic_encounter_ids": self.synthetic,
-            "silver_encounters": self.silver,
-            "gold_encounters": self.gold,
-        }
+    # -- stages by name --------------------------------------------------------------
+    def stage(self, name: str) -> DataFrame:
+        """A stage with the columns it publishes (see :mod:`wardline.plans.stages`)."""
+        source, columns = STAGES[name]
+        return getattr(self, source).selectExpr(*columns)
+
+    def store_cleaned(self, target: str) -> None:
+        """Clean every row once and store the result; all later stages start from the stored rows."""
+        self.enriched = write_table(self.enriched, target)
+        self._stored = True

@@ -24,9 +24,8 @@ class Vocabulary:
 
     def lookup(self, df: DataFrame, column: str, domain: str, output: str) -> DataFrame:
         """Left-join ``df[column]`` to the domain's raw values; ``output`` is the canonical value or null."""
-        pairs = self.domain(domain).withColumnRenamed("canonical_value", output)
-        joined = df.join(pairs, df[column] == pairs["raw_value"], "left")
-        return joined.drop(pairs["raw_value"])
+        pairs = self.domain(domain).toDF("_spelling", output)
+        return df.join(pairs, F.col(column) == F.col("_spelling"), "left").drop("_spelling")
 
 
 def validate(code_map: DataFrame) -> Vocabulary:
