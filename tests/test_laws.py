@@ -74,3 +74,9 @@ def test_approximate_answers_stay_within_their_bounds(spark, small):
         below = sum(1 for v in cohort if v < r.los_days)
         at_most = sum(1 for v in cohort if v <= r.los_days)
         assert below <= r.quantile * n + 0.01 * n and at_most >= r.quantile * n - 0.01 * n
+
+
+def test_severities_share_out_all_readmissions(spark, small):
+    rows = jobs.readmission_rate_by_severity(spark, small).collect()
+    flags = jobs.readmission_flags(spark, small).agg(F.count(F.lit(1)), F.sum("is_30d_readmission")).first()
+    assert (sum(r.eligible_stays for r in rows), sum(r.readmissions for r in rows)) == tuple(flags)
