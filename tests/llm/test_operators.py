@@ -211,6 +211,20 @@ def test_search_finds_the_nearest(spark):
     assert neighbours.nearest_by_product(table.limit(0)).count() == 0
 
 
+def test_search_keeps_its_recall_over_many_lists(spark):
+    rng = np.random.default_rng(4)
+    spread = rng.normal(size=(6000, 32))
+    tight = rng.normal(size=(500, 32))[rng.integers(0, 500, 6000)] + rng.normal(size=(6000, 32)) * 0.01
+    for vectors in (spread, tight):
+        vectors = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found = {}
+        for r in neighbours.nearest_by_product(table, every=40, list_size=10).collect():
+            found.setdefault(r.query_id, set()).add(r.vec_id)
+        hits = sum(len(found[q] & {i for i in np.argsort(-(vectors @ vectors[q]))[:21] if i != q}) for q in range(0, 6000, 40))
+        assert hits >= 0.9 * 20 * 150 and min(map(len, found.values())) == 20
+
+
 def test_rule_measures_and_order(docs, rows, empty):
     m = quality_rules.Measures("a b c x\na b c y é#\n\n \na b c x".encode())
     assert (m.n_words, m.word_chars, m.n_symbols, m.n_dup_lines, m.n_repeat_words) == (13, 14, 1, 1, 11)

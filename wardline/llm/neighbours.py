@@ -7,7 +7,9 @@
 3. Every vector joins its nearest list, and a vector near a boundary also the
    lists that are nearly as near. Lists longer than a block are split.
 4. A query reads the lists whose distance is within a ratio of the nearest
-   one's, all their blocks, and keeps the best of what it finds.
+   one's, all their blocks, and keeps the best of what it finds. The most it reads
+   is a share of all lists, as neighbours spread over more lists when there are
+   more; the least is what holds many times the vectors it asks for.
 
 The largest inner product is the smallest distance once every vector gets one
 more component that lifts it to the length of the longest, and queries a zero.
@@ -17,6 +19,8 @@ the smallest ids. Equal queries are searched for once.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -57,9 +61,14 @@ class CentroidGraph:
         self.links = np.concatenate([np.concatenate(rows), chords], axis=1)
 
     def nearest(self, vectors: np.ndarray, count: int, width: int = 64) -> tuple[np.ndarray, np.ndarray]:
-        """Per vector: the ``count`` nearest centroids found, nearest first, and their squared distances."""
+        """Per vector: the ``count`` nearest centroids found, nearest first, and their squared distances.
+
+        For more than ``width`` of them, all are compared, which is quicker than so long a walk.
+        """
         n, total = len(vectors), len(self.centres)
-        width = min(max(width, count), total)
+        if count > width:
+            return self._ranked(self.squares - 2 * vectors @ self.centres.T, vectors, count)
+        width = min(width, total)
         apart = np.full((n, total), np.inf, np.float32)
         done = np.zeros((n, total), bool)
         row = np.arange(n)[:, None]
@@ -77,8 +86,12 @@ class CentroidGraph:
                 break
             done[row[:, 0], best] = True
             visit(self.links[best])
+        return self._ranked(apart, vectors, count)
+
+    @staticmethod
+    def _ranked(apart: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(apart, axis=1, kind="stable")[:, :count]
-        return order, np.maximum(apart[row, order] + (vectors**2).sum(1)[:, None], 0)
+        return order, np.maximum(np.take_along_axis(apart, order, 1) + (vectors**2).sum(1)[:, None], 0)
 
 
 def _matrix(column: pa.ListArray) -> np.ndarray:
@@ -96,6 +109,7 @@ def nearest_by_product(
     boundary: float = 1.15,
     reach: float = 1.6,
     lists_read: int = 48,
+    share_read: float = 0.125,
     block: int = 4_000,
 ) -> DataFrame:
     """For each vector whose ``vec_id`` is divisible by ``every``: its ``count`` nearest others.
@@ -107,6 +121,7 @@ def nearest_by_product(
     length is not the most common one, or rows without id. Repeated rows are separate candidates.
 
     All vectors are indexed; centroids, ``most_lists`` at most, are fitted on ``sample_rows`` of them.
+    A query reads up to ``lists_read`` lists or ``share_read`` of all, whichever is more.
     """
     numbers = F.transform("embedding", lambda x: x.cast("double"))
     finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -132,13 +147,15 @@ def nearest_by_product(
     centres = balanced_centroids(sample, min(lists, len(sample)))
     graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph(centres))
 
-    def place(batches, width, ratio, lift):
+    def place(batches, width, ratio, lift, held=None, least=0):
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 v = _matrix(part.column("v"))
                 near, apart = graph.value.nearest(lift(v), min(width, len(graph.value.centres)))
                 keep = apart <= ratio**2 * apart[:, :1] + 1e-9
+                if held is not None:  # A vector on a centroid has no others within the ratio.
+                    keep |= np.cumsum(held[near], axis=1) - held[near] < least
                 row, column = np.nonzero(keep)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(near[row, column], pa.int32()), part.column("id").take(pa.array(row)), part.column("v").take(pa.array(row))],
@@ -149,12 +166,14 @@ def nearest_by_product(
     members = indexed.select(F.col("vec_id").alias("id"), "v")
     posted = stored(members.mapInArrow(lambda b: place(b, 4, boundary, lifted), schema), "posting-lists")
     sizes = {r["list"]: r["count"] for r in posted.groupBy("list").count().collect()}  # a row for each centroid
+    held_by = np.array([sizes.get(k, 0) for k in range(len(centres))])
     blocks = F.lit([-(-sizes.get(k, 0) // block) for k in range(len(centres))])[F.col("list")]
 
     asking = rows.where(F.col("vec_id") % every == 0)
     queries = asking.groupBy("same", "v").agg(F.min("vec_id").alias("id"))
     flat = lambda v: np.c_[v, np.zeros(len(v))].astype(np.float32)
-    sent = queries.select("id", "v").mapInArrow(lambda b: place(b, lists_read, reach, flat), schema)
+    width = max(lists_read, math.ceil(share_read * len(centres)))
+    sent = queries.select("id", "v").mapInArrow(lambda b: place(b, width, reach, flat, held_by, 100 * count), schema)
     sent = sent.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).where("block >= 0")
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
