@@ -84,6 +84,21 @@ def test_repeated_passages_equal_brute_force(docs, rows, empty):
     assert any(r.n_removed for r in found) and substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_frequent_passages_are_spread_over_buckets(spark):
+    rng = random.Random(8)
+    passage = _text(rng, 60)
+    texts = [f"{_text(rng, 30)} {passage} {_text(rng, 30)}" for _ in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {}
+    for often in (20, 10_000):
+        found[often] = {r.doc_id: (bytes(r.kept), r.n_spans) for r in substring_dedup.remove_repeats(table, often=often).collect()}
+    assert found[20] == found[10_000] and sum(n > 0 for _, n in found[20].values()) == 299
+    # No string of a frequent run travels with another one.
+    runs = [(i, 0, t.encode()[:300]) for i, t in enumerate(texts[:20])]
+    rows = substring_dedup._single_strings(runs, 100)
+    assert all(r[4] is None or len(r[4]) == 100 for r in rows) and len({r[0] for r in rows if r[4]}) == sum(r[4] is not None for r in rows)
+
+
 def test_suffix_family_finds_what_came_before():
     rng = np.random.default_rng(1)
     strings, family, seen = rng.integers(0, 2, (900, 9), np.uint8), substring_dedup.SuffixFamily(9), set()

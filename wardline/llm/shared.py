@@ -41,7 +41,12 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
 
 
-def repeated_items(texts: DataFrame, hashes: Callable[[bytes], np.ndarray], buckets: int) -> DataFrame:
+def item_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """What tells items apart here: their bucket and their low 32 bits, as one number."""
+    return (bucket_of(hashes, buckets).astype(np.int64) << 32) | hashes.astype(np.uint32)
+
+
+def repeated_items(texts: DataFrame, hashes: Callable[[bytes], np.ndarray], buckets: int, often: int | None = None) -> DataFrame:
     """Which of each document's hashes occur again, in it or in another document.
 
     ``hashes`` gives a text's items as unsigned 64-bit hashes; an item that it
@@ -49,6 +54,8 @@ def repeated_items(texts: DataFrame, hashes: Callable[[bytes], np.ndarray], buck
     items): one for each document with ``n``, its number of items, and a hash
     of them all; and for each bucket in which it has repeats, their number and
     their low 32 bits, packed. The columns that a row doesn't use are null.
+    With ``often``, each item that occurs more than so many times also has a row,
+    with its ``item_keys`` number as ``hash`` and a null doc_id.
     """
 
     def deal(batches):
@@ -98,7 +105,12 @@ def repeated_items(texts: DataFrame, hashes: Callable[[bytes], np.ndarray], buck
         kept, ends = items[hit], np.cumsum(found)
         some = np.flatnonzero(found)
         packed = [kept[ends[i] - found[i] : ends[i]].tobytes() for i in some]
-        return pd.DataFrame({"doc_id": ids[some], "n": None, "hash": None, "repeats": found[some], "items": packed})
+        result = pd.DataFrame({"doc_id": ids[some], "n": None, "hash": None, "repeats": found[some], "items": packed})
+        if often is None:
+            return result
+        frequent = np.unique(ordered[often:][ordered[often:] == ordered[:-often]]).astype(np.int64) | (int(key[0]) << 32)
+        rows = pd.DataFrame({"doc_id": None, "n": None, "hash": frequent, "repeats": None, "items": None})
+        return pd.concat([result.astype(object), rows.astype(object)]) if len(rows) else result
 
     dealt = texts.mapInArrow(deal, "bucket int, ids binary, counts binary, items binary")
     return dealt.groupBy("bucket").applyInPandas(search, "doc_id long, n int, hash long, repeats int, items binary")

@@ -12,7 +12,10 @@ earlier: in a document with a smaller id, or further up in the same one.
    an index family: they come in batches, each batch gets a suffix array, is
    merge-scanned against the arrays of earlier batches, and arrays of like size
    are merged, so there are only logarithmically many.
-4. What is found comes back to the documents, which drop those bytes.
+4. Where a passage that very many documents share begins or ends, each of them has a
+   run of its own with the same hash. Such runs are sent string by string, each to the
+   bucket of its own hash, so that no bucket holds them all.
+5. What is found comes back to the documents, which drop those bytes.
 
 Equal runs met in one task are settled there, so a passage that most documents
 share sends one run for each task to its bucket, not one for each document.
@@ -23,11 +26,13 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardline.llm.shared import NO_ID, corpus_buckets, keyed_texts, repeated_items
+from wardline.llm.shared import NO_ID, corpus_buckets, item_keys, keyed_texts, repeated_items
+from wardline.llm.tables import stored
 
 _GRAM = 48
 _HIGH = np.uint64(0xFFFFFFFF00000000)
@@ -114,18 +119,35 @@ def _repeated_starts(runs: list[tuple[int, int, bytes]], length: int) -> list[tu
     return found
 
 
-def remove_repeats(documents: DataFrame, *, length: int = 100, keep: tuple[str, ...] = ()) -> DataFrame:
+def _single_strings(runs: list[tuple[int, int, bytes]], length: int) -> list[tuple]:
+    """Rows (hash, doc_id, from, to, text) for ``runs`` (doc_id, first start, text): a string each, or starts that came before."""
+    runs = [(*own, text) for own, text in sorted({(doc_id, start): text for doc_id, start, text in runs}.items())]
+    before = _repeated_starts(runs, length)
+    rows, settled = [(None, *span, None) for span in before], {(d, s) for d, a, b in before for s in range(a, b)}
+    for doc_id, start, text in runs:
+        for k in range(len(text) - length + 1):
+            if (doc_id, start + k) not in settled:
+                string = text[k : k + length]
+                rows.append((xxhash.xxh3_64_intdigest(string) - (1 << 63), doc_id, start + k, start + k + 1, string))
+    return rows
+
+
+def remove_repeats(documents: DataFrame, *, length: int = 100, keep: tuple[str, ...] = (), often: int = 10_000) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): doc_id, kept (bytes), n_bytes, n_removed, n_spans and ``keep`` columns.
 
     ``kept`` is the text's UTF-8 bytes without those in repeated strings of
     ``length`` bytes (64 at least), ``n_spans`` the number of maximal removed stretches. Null
     is an empty text. Strings never cross documents. A null doc_id comes before all others. Ids should be unique:
     equal rows are judged as one document, and different texts under one id lose the same stretches.
+    Runs whose hash occurs more than ``often`` times are compared string by string; the result is the same.
     """
     texts = keyed_texts(documents)
     buckets = corpus_buckets(documents)
-    repeats = repeated_items(texts, lambda text: string_runs(text, length)[2], buckets).where("items IS NOT NULL")
-    per_doc = repeats.groupBy("doc_id").agg(F.collect_list("items").alias("items"))
+    repeats = repeated_items(texts, lambda text: string_runs(text, length)[2], buckets, often)
+    repeats = stored(repeats.where("items IS NOT NULL OR doc_id IS NULL"), "passage-repeats")
+    # At most one for every ``often`` runs of the corpus.
+    frequent = np.sort(repeats.where("doc_id IS NULL").select("hash").toArrow()["hash"].to_numpy())
+    per_doc = repeats.where("items IS NOT NULL").groupBy("doc_id").agg(F.collect_list("items").alias("items"))
 
     def cut(batches):
         types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
@@ -149,7 +171,10 @@ def remove_repeats(documents: DataFrame, *, length: int = 100, keep: tuple[str,
                         later = max((own, b), before[:2])
                         met[around] = *min((own, b), before[:2]), before[2]
                         rows.append((None, *later[0], later[1], None))
-            rows += [(h, *own, b, around) for around, (own, b, h) in met.items()]
+            hashes = np.array([h for _, _, h in met.values()], np.int64).view(np.uint64)
+            many = np.isin(item_keys(hashes, buckets), frequent).tolist()
+            rows += [(h, *own, b, around) for (around, (own, b, h)), m in zip(met.items(), many) if not m]
+            rows += _single_strings([(*own, around) for (around, (own, _, _)), m in zip(met.items(), many) if m], length)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, types)], names=names)
 
     schema = "hash long, doc_id long, start long, end long, text binary"
