@@ -142,6 +142,17 @@ def test_mix_reaches_targets(spark, docs, empty):
     assert mixing.mix_sources(empty, mixing.rank_weights(empty)).count() == 0
 
 
+def test_mix_reaches_targets_of_thinly_spread_sources(spark):
+    rare = F.col("id") % 20 == 0
+    rows = spark.range(6000).select(
+        F.col("id").alias("doc_id"), F.when(rare, 6 + F.col("id") % 14).otherwise(200).alias("size"), F.when(rare, "rare").otherwise("usual").alias("source")
+    )
+    weights = spark.createDataFrame([("rare", 1), ("usual", 1)], "source string, weight int")
+    mixed = mixing.mix_sources(rows, weights, shard_tokens=5_000).where("source = 'rare'").collect()
+    assert sum(r.taken for r in mixed) == pytest.approx(mixed[0].target, abs=64) and mixed[0].target == 2 * mixed[0].source_size
+    assert all(r.taken for r in mixed)
+
+
 def test_quotas_follow_highest_quotients(spark):
     lines = spark.createDataFrame([(0, s, 100) for s in "abc"], "shard int, source string, line long")
     votes = {"a": 53.0, "b": 24.0, "c": 23.0}

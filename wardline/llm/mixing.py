@@ -1,17 +1,17 @@
 """Mix sources to target weights by Sainte-Laguë apportionment of equal-token blocks.
 
-1. Every document goes to a shard by a seeded hash; within a shard, the
-   documents of one source lie on a line in seeded order, cut into blocks of
-   equal numbers of tokens.
+1. Every document goes to a shard by a seeded hash. The documents of one source
+   lie on a line, shard after shard and in seeded order within each.
 2. Each source's target follows its weight, up to a multiple of what it has;
    what a source cannot take is shared among the others by weight.
-3. In each shard, whole blocks are allocated to the sources by highest
-   quotients (Sainte-Laguë: votes / 1, / 3, / 5, ...), which gives each source
-   an integer quota.
+3. Blocks of equal numbers of tokens are allocated to the sources by highest quotients
+   (Sainte-Laguë: votes / 1, / 3, / 5, ...), once for the whole corpus, which
+   gives each source an integer quota, however thinly it is spread over shards.
 4. A quota of more blocks than the line has takes the whole line again; the
-   rest is a seeded choice of blocks.
+   rest is a stretch of it from a seeded place on, going round. As the line is
+   in seeded order, that is a random choice of documents.
 
-A document takes the tokens that it has in chosen blocks. Everything is a
+A document takes the tokens that it has in what is taken. Everything is a
 plain aggregation, join or bounded window: a large source is spread over all
 shards, and the number of shards follows the number of tokens.
 """
@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 
 from wardline.llm.tables import stored
 
-#: A prime above the number of blocks of any line; its multiples visit every block of a line once.
-_STRIDE = 2_147_483_647
-
 
 def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """Per source: its ``source_size`` and ``target``, for ``share`` times all tokens.
@@ -91,14 +88,19 @@ def mix_sources(
 
     dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards)).cast("int"))
     lines = dealt.groupBy("shard", "source").agg(F.sum("size").alias("line"))
-    quotas = _quotas(lines, targets, block_tokens)
+    corpus = per_source.select(F.lit(0).alias("shard"), "source", F.col("source_size").alias("line"))
+    quotas = _quotas(corpus, targets, block_tokens).drop("shard").withColumnRenamed("source", "_named")
+    before = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.select("shard", "source", F.coalesce(F.sum("line").over(before), F.lit(0)).alias("begin"))
+    quotas = parts.join(F.broadcast(quotas), F.col("source").eqNullSafe(F.col("_named"))).drop("_named")
 
     order = Window.partitionBy("shard", "source").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
     placed = dealt.withColumn("end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))).select(
         "doc_id", "size", F.col("source").alias("_source"), F.col("shard").alias("_shard"), "end"
     )
     same = (F.col("_shard") == F.col("shard")) & F.col("_source").eqNullSafe(F.col("source"))
-    taken = _taken(F.col("end") - F.col("size"), F.col("end"), block_tokens, most, seed)
+    end = F.col("begin") + F.col("end")
+    taken = _taken(end - F.col("size"), end, block_tokens, most, seed)
     return placed.join(quotas, same).select(
         "doc_id", "source", "size", "source_size", "target", F.when(F.col("size") == 0, 0).otherwise(taken).cast("long").alias("taken")
     )
@@ -127,19 +129,19 @@ def _quotas(lines: DataFrame, targets: DataFrame, block_tokens: int) -> DataFram
 
 
 def _taken(start: Column, end: Column, block: int, most: int, seed: int) -> Column:
-    """Tokens from ``start`` to ``end`` of a line that lie in its chosen blocks, repeats counted."""
-    blocks = F.greatest(F.ceil(F.col("line") / block), F.lit(1)).cast("long")
-    quota = F.least(F.col("quota"), blocks * most)
-    rounds, rest = F.floor(quota / blocks).cast("long"), quota % blocks
-    offset = F.pmod(F.xxhash64("source", "shard", F.lit(seed)), blocks)
-
-    def overlap(b: Column) -> Column:
-        chosen = (b * _STRIDE + offset) % blocks < rest
-        return F.when(chosen, F.least(end, (b + 1) * block) - F.greatest(start, b * block)).otherwise(F.lit(0)).cast("long")
-
-    touched = F.sequence(F.floor(start / block).cast("long"), F.floor((end - 1) / block).cast("long"))
-    once = F.aggregate(touched, F.lit(0).cast("long"), lambda total, b: total + overlap(b))
-    return rounds * (end - start) + F.when(F.col("size") > 0, once).otherwise(0)
+    """Tokens from ``start`` to ``end`` of a line that its quota of blocks takes, repeats counted."""
+    line = F.greatest("line", F.lit(1))
+    quota = F.least(F.col("quota") * block, line * most)
+    rest = quota % line
+    rounds = ((quota - rest) / line).cast("long")
+    first = F.pmod(F.xxhash64("source", F.lit(seed)), line)
+
+    def overlap(a: Column, b: Column) -> Column:
+        return F.greatest(F.least(end, b) - F.greatest(start, a), F.lit(0))
+
+    # What goes past the end of the line comes from its front.
+    once = overlap(first, F.least(first + rest, line)) + overlap(F.lit(0), F.greatest(first + rest - line, F.lit(0)))
+    return rounds * (end - start) + once
 
 
 def rank_weights(sources: DataFrame, pattern: tuple[int, ...] = (3, 1, 2)) -> DataFrame:
