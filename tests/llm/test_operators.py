@@ -69,6 +69,15 @@ def test_near_duplicates_equal_brute_force(docs, rows, empty):
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_rows_without_id_join_groups_but_do_not_name_them(spark):
+    rng = random.Random(6)
+    a, b, c = (_text(rng, 60) for _ in range(3))
+    rows = [(9, a), (None, a), (5, a + " end"), (3, b), (None, b), (None, c), (None, c)]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = sorted((str(r.doc_id), str(r.component_id)) for r in found)
+    assert groups == [("3", "3"), ("5", "5"), ("9", "5"), ("None", "3"), ("None", "5"), ("None", "None"), ("None", "None")]
+
+
 def test_repeated_passages_equal_brute_force(docs, rows, empty):
     seen, expected = set(), {}
     for i, text in sorted({(-1 if i is None else i, t or "") for i, t, *_ in rows}):

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.shared import NO_ID, corpus_buckets, keyed_texts, repeated_items
+from wardline.llm.shared import corpus_buckets, keyed_texts, repeated_items
 from wardline.llm.tables import stored
 
 
@@ -88,9 +88,14 @@ def near_duplicates(documents: DataFrame, *, words: int = 5, percent: int = 80)
     sets of ``words``-word n-grams (words are runs without ASCII white space, A-Z lower-cased).
     ``component_id`` is the smallest doc_id reachable by links, itself included. Documents without
     words have no n-grams and no links. Rows that share a doc_id count as one
-    document in links; a null id is a document of its own, smallest of all.
+    document in links; a row with a null id is a document of its own, which joins others but names a
+    component only where no row has an id: then ``component_id`` is null.
     """
-    texts = keyed_texts(documents)
+    # Rows without id take numbers above all ids, by their text: equal texts are linked anyway.
+    last = max(documents.agg(F.max(F.col("doc_id").cast("long"))).first()[0] or 0, 0)
+    room = max((1 << 63) - 1 - last, 1)
+    unnamed = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(room)) + F.lit((1 << 63) - room)
+    texts = keyed_texts(documents.select(F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc_id"), "text"))
     hashes = partial(ngram_hashes, words=words)
     found = stored(repeated_items(texts, hashes, corpus_buckets(documents)).drop("items"), "ngram-repeats")
     sizes = found.where("n IS NOT NULL").select("doc_id", "n", "hash")
@@ -115,7 +120,7 @@ def near_duplicates(documents: DataFrame, *, words: int = 5, percent: int = 80)
         "n", "hash", F.coalesce("component", "rep").alias("component_id")
     )
     out = sizes.join(per_class, ["n", "hash"], "left")
-    real = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
+    real = lambda c: F.when(F.col(c) <= last, F.col(c))
     return out.select(
         real("doc_id").alias("doc_id"),
         F.col("n").cast("long").alias("n_shingles"),
