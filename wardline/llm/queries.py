@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import mixing, neighbours, ngram_join, packing, quality_classifier, quality_rules, sharding, substring_dedup, toxicity
+from wardline.llm import mixing, neighbours, ngram_join, packing, private_data, quality_classifier, quality_rules, sharding, substring_dedup, toxicity
 from wardline.llm.tables import read, word_count
 
 
@@ -84,3 +84,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth embedding, by inner product."""
     return neighbours.nearest_by_product(read(spark, data_dir, "embeddings"))
+
+
+def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in all documents, and how many of each the rules found."""
+    return private_data.private_data_report(private_data.find_private_data(read(spark, data_dir, "documents")))
