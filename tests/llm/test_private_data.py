@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -129,6 +130,16 @@ def test_odd_rows_have_defined_results(spark):
     assert private_data.find_private_data(docs.limit(0)).count() == 0
 
 
+def test_the_report_counts_and_lists_spans(spark):
+    found = spark.sql(
+        "SELECT 1L AS doc_id, array(named_struct('kind', 'ip', 'start', 3L, 'end', 10L, 'learned', false),"
+        " named_struct('kind', 'card', 'start', 12L, 'end', 30L, 'learned', true)) AS spans"
+    )
+    row = private_data.private_data_report(found).first()
+    assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == (0, 1, 0, 0)
+    assert row.base_sha256 == hashlib.sha256(b"ip:3:10").hexdigest() and row.spans == "ip:3:10,card:12:30"
+
+
 def test_overlapping_findings_are_settled_over_the_whole_text():
     candidates = [(0, 10, 0, 0.9), (5, 30, 1, 0.9), (28, 40, 2, 0.9), (50, 60, 3, 0.5), (50, 60, 3, 0.8), (70, 80, 3, 0.9)]
     assert private_data._settle(candidates, [(75, 90, 2)]) == [(5, 30, 1), (50, 60, 3)]
