@@ -33,6 +33,7 @@ def test_matches_window_functions(spark):
         size="size",
         lag={"prev_id": "id", "prev_v": "v"},
         ffill={"fill_v": "v"},
+        first={"first_id": "id", "first_v": "v"},
         num_partitions=13,
     )
     w = Window.partitionBy("k", "d").orderBy("o", "id")
@@ -44,8 +45,10 @@ def test_matches_window_functions(spark):
         F.lag("id").over(w).alias("prev_id"),
         F.lag("v").over(w).alias("prev_v"),
         F.last("v", ignorenulls=True).over(fill_w).alias("fill_v"),
+        F.first("id").over(w).alias("first_id"),
+        F.first("v").over(w).alias("first_v"),
     )
-    cols = ["id", "seq", "size", "prev_id", "prev_v", "fill_v"]
+    cols = ["id", "seq", "size", "prev_id", "prev_v", "fill_v", "first_id", "first_v"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
 
 

@@ -16,6 +16,7 @@ from wardline.operators.dedup import first_arrivals
 from wardline.plans import cleaning_job, export, kpi_job
 from wardline.plans.cleaning import CleaningRun
 from wardline.plans.incremental import IncrementalSilver
+from wardline.plans.lineage import TracedRun, raw_row_lineage as trace_rows
 from wardline.schema import SILVER_COLUMNS
 from wardline.session import materialise, run_dir
 from wardline.sources import encounters, outputs, vocabulary
@@ -464,6 +465,11 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.cleaning_funnel(run.spell_flags, run.deduplicated, run.start, run.end)
 
 
+def raw_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every raw row, and which published encounter stands for it."""
+    return trace_rows(TracedRun(raw_table(spark, data_dir), code_map(spark, data_dir)))
+
+
 def kpi_benchmark_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI results compared with benchmark values, with the difference and a status per row."""
     actual = kpi_results_job(spark, data_dir)

@@ -27,14 +27,15 @@ def _same_as_previous(values: pa.Array) -> np.ndarray:
     return np.asarray(same.to_numpy(zero_copy_only=False), dtype=bool)
 
 
-def sequence_partition(batches, keys, lag, ffill):
+def sequence_partition(batches, keys, lag, ffill, first=()):
     """Number rows within each key group of one sorted partition, batch by batch.
 
     Adds the local sequence (1-based), whether the row is in the partition's
     first group, whether it is the partition's last row, the previous row's
-    value of each ``lag`` column (null at a group start) and the last
-    non-null value so far of each ``ffill`` column within the group. ``lag``
-    and ``ffill`` are lists of ``(source column, output column)`` pairs.
+    value of each ``lag`` column (null at a group start), the last
+    non-null value so far of each ``ffill`` column within the group and the
+    value of each ``first`` column in the group's first row. All three
+    are lists of ``(source column, output column)`` pairs.
 
     At most two batches are held: each starts from the last finished row of
     the one before, and is handed on once another batch follows. Groups that
@@ -47,14 +48,14 @@ def sequence_partition(batches, keys, lag, ffill):
             continue
         if finished is not None:
             yield finished
-        finished = _number(batch, finished, keys, lag, ffill)
+        finished = _number(batch, finished, keys, lag, ffill, first)
     if finished is not None:
         end = np.zeros(finished.num_rows, dtype=bool)
         end[-1] = True
         yield finished.set_column(finished.schema.get_field_index(END), END, pa.array(end))
 
 
-def _number(batch, before, keys, lag, ffill):
+def _number(batch, before, keys, lag, ffill, first):
     """The batch with its added columns; ``before`` is the finished batch ahead of it, if any."""
     tail = before.slice(before.num_rows - 1) if before is not None else None
     skip = 0 if tail is None else 1
@@ -92,4 +93,6 @@ def _number(batch, before, keys, lag, ffill):
         inside = pa.array(last_valid >= group_start)
         taken = pc.take(src, pa.array(np.maximum(last_valid, 0)))
         columns[out] = pc.if_else(inside, taken, pa.nulls(n, src.type)).slice(skip)
+    for name, out in first:
+        columns[out] = pc.take(with_tail(name, out), pa.array(group_start)).slice(skip)
     return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))

@@ -56,6 +56,7 @@ def sequence_within(
     size: str | None = None,
     lag: Mapping[str, str] | None = None,
     ffill: Mapping[str, str] | None = None,
+    first: Mapping[str, str] | None = None,
     num_partitions: int | None = None,
     materialise_input: bool = True,
 ) -> DataFrame:
@@ -71,7 +72,8 @@ def sequence_within(
     * ``lag``: ``{output: source}``, the source value of the previous row in
       the group, null on the group's first row;
     * ``ffill``: ``{output: source}``, the last non-null source value so far
-      in the group (including the current row).
+      in the group (including the current row);
+    * ``first``: ``{output: source}``, the source value of the group's first row.
 
     Rows that tie on keys and order are numbered in an unspecified but
     fixed order. The computation is distributed; no group is gathered into
@@ -88,11 +90,13 @@ def sequence_within(
     keys = list(partition_by)
     lag = dict(lag or {})
     ffill = dict(ffill or {})
+    first = dict(first or {})
     original = df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
 
     lag_pairs = [(src, f"_sq_lag{i}") for i, src in enumerate(lag.values())]
     ffill_pairs = [(src, f"_sq_ff{i}") for i, src in enumerate(ffill.values())]
+    first_pairs = [(src, f"_sq_first{i}") for i, src in enumerate(first.values())]
 
     order = [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order_by]
     sort_cols = [F.col(k).asc_nulls_last() for k in keys] + order + [F.col(_TIE).asc()]
@@ -110,26 +114,24 @@ def sequence_within(
         StructField(kernels.FIRST, BooleanType(), True),
         StructField(kernels.END, BooleanType(), True),
     ]
-    out_fields += [StructField(out, types[src], True) for src, out in lag_pairs]
-    out_fields += [StructField(out, types[src], True) for src, out in ffill_pairs]
+    out_fields += [StructField(out, types[src], True) for src, out in lag_pairs + ffill_pairs + first_pairs]
 
     def kernel(batches):
-        return kernels.sequence_partition(batches, keys, lag_pairs, ffill_pairs)
+        return kernels.sequence_partition(batches, keys, lag_pairs, ffill_pairs, first_pairs)
 
     local = materialise(ranged.mapInArrow(kernel, StructType(out_fields)), "sequence-local")
 
     first_row = F.col(kernels.FIRST) & (F.col(kernels.SEQ) == 1)
     summary_cols = [_PID, kernels.SEQ, kernels.FIRST, kernels.END] + keys
-    summary_cols += sorted({src for src, _ in lag_pairs}) + [out for _, out in ffill_pairs]
+    summary_cols += sorted({src for src, _ in lag_pairs}) + [out for _, out in ffill_pairs + first_pairs]
     summary = local.filter(first_row | F.col(kernels.END)).select(*dict.fromkeys(summary_cols)).collect()
 
-    carries = _carries(summary, keys, lag_pairs, ffill_pairs)
+    carries = _carries(summary, keys, lag_pairs, ffill_pairs, first_pairs)
     carry_fields = [
         StructField(_PID, LongType(), False),
         StructField(_CB, LongType(), False),
     ]
-    carry_fields += [StructField("_c" + out, types[src], True) for src, out in lag_pairs]
-    carry_fields += [StructField("_c" + out, types[src], True) for src, out in ffill_pairs]
+    carry_fields += [StructField("_c" + out, types[src], True) for src, out in lag_pairs + ffill_pairs + first_pairs]
     carry_df = spark.createDataFrame(carries, StructType(carry_fields))
 
     joined = local.join(F.broadcast(carry_df), on=_PID, how="left")
@@ -148,6 +150,8 @@ def sequence_within(
     for (out_name, _), (_, internal) in zip(ffill.items(), ffill_pairs):
         carried = F.when(first_group & F.col(internal).isNull(), F.col("_c" + internal))
         result.append(F.coalesce(F.col(internal), carried).alias(out_name))
+    for (out_name, _), (_, internal) in zip(first.items(), first_pairs):
+        result.append(F.when(before > 0, F.col("_c" + internal)).otherwise(F.col(internal)).alias(out_name))
     return joined.select(*result)
 
 
@@ -162,7 +166,7 @@ def _with_sizes(rows: DataFrame, local: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(sizes, match, "left")
 
 
-def _carries(summary, keys, lag_pairs, ffill_pairs):
+def _carries(summary, keys, lag_pairs, ffill_pairs, first_pairs):
     """Per partition: how many rows of its first group lie before it, and the values carried into it."""
     parts: dict[int, dict] = {}
     for row in summary:
@@ -183,10 +187,12 @@ def _carries(summary, keys, lag_pairs, ffill_pairs):
         continues = prev is not None and prev["key"] == key_of(first)
         before = prev["count"] if continues else 0
         carried = prev["values"] if continues else {}
-        rows.append((pid, before, *[carried.get(out) for _, out in lag_pairs + ffill_pairs]))
+        rows.append((pid, before, *[carried.get(out) for _, out in lag_pairs + ffill_pairs + first_pairs]))
         values = {out: last[src] for src, out in lag_pairs}
         for _, out in ffill_pairs:
             own = last[out]
             values[out] = own if own is not None or not single else carried.get(out)
+        for _, out in first_pairs:
+            values[out] = carried.get(out) if single and continues else last[out]
         prev = {"key": key_of(last), "count": last[kernels.SEQ] + (before if single else 0), "values": values}
     return rows

@@ -27,19 +27,20 @@ def raw_order_key(df: DataFrame) -> Column:
     return F.struct(*fields)
 
 
-def standardise(raw: DataFrame) -> DataFrame:
+def standardise(raw: DataFrame, order: Column | None = None) -> DataFrame:
     """Trimmed text for the eleven raw columns, empty text as null.
 
     Identifiers, categories and the admitted flag are lower-cased; dates and
     length of stay keep their case. ``loaded_at`` and the raw-order key are
-    carried along for later tie-breaks.
+    carried along for later tie-breaks; ``order`` may name a column that numbers the
+    rows in raw order instead.
     """
     types = {f.name: f.dataType for f in raw.schema.fields}
     cols = [
         standard_text(F.col(c), lower=c in LOWERCASE_COLUMNS, dtype=types[c]).alias(c) for c in RAW_COLUMNS
     ]
     loaded = F.col(LOADED_AT) if LOADED_AT in raw.columns else F.lit(None).cast("timestamp")
-    return raw.select(*cols, loaded.alias(LOADED_AT), raw_order_key(raw).alias(RAW_ORDER))
+    return raw.select(*cols, loaded.alias(LOADED_AT), (raw_order_key(raw) if order is None else order).alias(RAW_ORDER))
 
 
 def parse_dates(std: DataFrame) -> DataFrame:
