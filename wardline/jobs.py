@@ -17,6 +17,7 @@ from wardline.plans import cleaning_job, export, kpi_job
 from wardline.plans.cleaning import CleaningRun
 from wardline.plans.incremental import IncrementalSilver
 from wardline.plans.lineage import TracedRun, raw_row_lineage as trace_rows
+from wardline.plans.merged_silver import MergedSilver, arrival_month, month_date
 from wardline.schema import SILVER_COLUMNS
 from wardline.session import materialise, run_dir
 from wardline.sources import encounters, outputs, vocabulary
@@ -512,6 +513,25 @@ def two_feed_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.silver()
 
 
+def _merged_by_month(spark: SparkSession, data_dir: str, name: str) -> MergedSilver:
+    """A new silver store into which the raw extract was merged, one batch for each month of arrival."""
+    store = MergedSilver(spark, run_dir(spark, name), code_map(spark, data_dir))
+    store.merge(raw_table(spark, data_dir), "extract", arrival_month)
+    return store
+
+
+def silver_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month of arriving rows added to silver and renumbered there."""
+    audited = _merged_by_month(spark, data_dir, "merge_audit").audit()
+    return audited.select(month_date("batch").alias("batch_month"), "raw_rows", "rows_added", "rows_replaced", "months_rebuilt")
+
+
+def silver_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each silver encounter with the months in which it was current."""
+    history = _merged_by_month(spark, data_dir, "version_history").history()
+    return history.select(*SILVER_COLUMNS, *(month_date(c).alias(c) for c in ("valid_from", "valid_to")))
+
+
 def data_quality_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source defect rates of valid spells per standard department."""
     run = cleaning_run(spark, data_dir)
