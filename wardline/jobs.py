@@ -15,6 +15,7 @@ from wardline.operators import audit, identity, kpis, pathways, profile, readmis
 from wardline.operators.dedup import first_arrivals
 from wardline.plans import cleaning_job, export, kpi_job
 from wardline.plans.cleaning import CleaningRun
+from wardline.plans.figures import PublishedFigures
 from wardline.plans.incremental import IncrementalSilver
 from wardline.plans.lineage import TracedRun, raw_row_lineage as trace_rows
 from wardline.plans.merged_silver import MergedSilver, arrival_month, month_date
@@ -532,6 +533,33 @@ def silver_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select(*SILVER_COLUMNS, *(month_date(c).alias(c) for c in ("valid_from", "valid_to")))
 
 
+def _figures_by_month(spark: SparkSession, data_dir: str, name: str) -> PublishedFigures:
+    """The KPIs and readmission flags after each month of arriving rows."""
+    figures = PublishedFigures(spark, run_dir(spark, f"{name}_figures"))
+    figures.update(_merged_by_month(spark, data_dir, name))
+    return figures
+
+
+def kpi_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every KPI as it stood after each month of arriving rows, to explain why published figures changed."""
+    history = _figures_by_month(spark, data_dir, "kpi_history").kpi_history()
+    return history.select(month_date("batch").alias("as_of_month"), "kpi_name", "kpi_value", "kpi_key")
+
+
+def readmission_flag_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a stay's readmission flag that later rows caused, to correct published figures."""
+    revisions = _figures_by_month(spark, data_dir, "flag_history").flag_revisions()
+    return revisions.select(
+        month_date("batch").alias("changed_month"),
+        "encounter_id",
+        "patient_id",
+        "admission_date",
+        "discharge_date",
+        "previous_discharge_date",
+        "is_30d_readmission",
+    )
+
+
 def data_quality_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source defect rates of valid spells per standard department."""
     run = cleaning_run(spark, data_dir)

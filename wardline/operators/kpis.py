@@ -60,9 +60,13 @@ def _share(part: str, whole: str) -> Column:
 
 def headline_kpis(gold: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows kpi_1 to kpi_6."""
-    m = headline_measures(gold, by)
+    return headline_rows(headline_measures(gold, by), by)
+
+
+def headline_rows(measures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows kpi_1 to kpi_6 from the columns of :func:`headline_measures`."""
     return _rows(
-        m,
+        measures,
         by,
         [
             ("kpi_1", F.col("encounters").cast("string"), _null_text()),
@@ -87,26 +91,44 @@ def _top(df: DataFrame, by: Sequence[str], order: list[Column], n: int) -> DataF
 def longest_stay_department(gold: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """kpi_7: the department with the highest unrounded mean stay in the cohort; ties by name."""
     means = gold.filter(_cohort()).groupBy(*by, "department").agg(F.avg("length_of_stay_days").alias("mean_los"))
+    return longest_stay_row(means, by)
+
+
+def longest_stay_row(means: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """kpi_7 from each department's ``mean_los``."""
     best = _top(means, by, [F.col("mean_los").desc(), F.col("department").asc()], 1)
     return _rows(best, by, [("kpi_7", kpi_text(F.col("mean_los"), 3), F.col("department"))])
 
 
 def department_counts(gold: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows per department with the share of all rows (of the same ``by`` group)."""
-    counts = gold.groupBy(*by, "department").agg(F.count(F.lit(1)).alias("encounters"))
+    return with_shares(gold.groupBy(*by, "department").agg(F.count(F.lit(1)).alias("encounters")), by)
+
+
+def with_shares(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``counts`` with each row's share of all ``encounters`` of its ``by`` group."""
     total = F.sum("encounters").over(Window.partitionBy(*by))
     return counts.withColumn("share", F.try_divide(F.col("encounters").cast("double"), total.cast("double")))
 
 
 def busiest_department(gold: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """kpi_8: the department with the most rows (ties by name) and its share of all rows."""
-    best = _top(department_counts(gold, by), by, [F.col("encounters").desc(), F.col("department").asc()], 1)
+    return busiest_row(department_counts(gold, by), by)
+
+
+def busiest_row(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """kpi_8 from each department's ``encounters`` and ``share``."""
+    best = _top(counts, by, [F.col("encounters").desc(), F.col("department").asc()], 1)
     return _rows(best, by, [("kpi_8", kpi_text(F.col("share"), 6), F.col("department"))])
 
 
 def top_diagnoses(gold: DataFrame, by: Sequence[str] = (), n: int = 3) -> DataFrame:
     """kpi_9: the ``n`` most frequent diagnoses, ties at the cut settled by name."""
-    counts = gold.groupBy(*by, "primary_diagnosis").agg(F.count(F.lit(1)).alias("encounters"))
+    return top_diagnosis_rows(gold.groupBy(*by, "primary_diagnosis").agg(F.count(F.lit(1)).alias("encounters")), by, n)
+
+
+def top_diagnosis_rows(counts: DataFrame, by: Sequence[str] = (), n: int = 3) -> DataFrame:
+    """kpi_9 from each diagnosis's ``encounters``."""
     best = _top(counts, by, [F.col("encounters").desc(), F.col("primary_diagnosis").asc()], n)
     return _rows(best, by, [("kpi_9", F.col("encounters").cast("string"), F.col("primary_diagnosis"))])
 
@@ -124,7 +146,11 @@ def readmission_rate(
     stays = flags.select(*by, F.col("is_30d_readmission").cast("double").alias("flag"))
     if by:
         stays = gold.select(*by, F.lit(None).cast("double").alias("flag")).unionByName(stays)
-    rate = stays.groupBy(*by).agg(F.avg("flag").alias("rate"))
+    return readmission_row(stays.groupBy(*by).agg(F.avg("flag").alias("rate")), by)
+
+
+def readmission_row(rate: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """kpi_10 from the ``rate``."""
     return _rows(rate, by, [("kpi_10", kpi_text(F.col("rate"), 6), _null_text())])
 
 

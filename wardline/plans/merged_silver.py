@@ -189,6 +189,12 @@ class MergedSilver:
         identified = self._read("identified", "batch bigint").select(*BUSINESS_KEYS, F.col("encounter_id").alias("encounter_id_clean"))
         return publish_silver(identified.unionByName(self._newest()))
 
+    def additions(self) -> DataFrame:
+        """Each silver row once, with the ``batch`` that brought it; ``encounter_id`` is that of the source."""
+        identified = self._read("identified", "batch bigint").select(*BUSINESS_KEYS, "batch")
+        unidentified = self._read("unidentified", "batch bigint, change string").filter("change = 'added'")
+        return identified.unionByName(unidentified.select(*BUSINESS_KEYS, "batch"))
+
     def history(self) -> DataFrame:
         """Every version of each silver row: silver's columns, the business keys' own ``source_encounter_id``, and the batches
         from which on (``valid_from``) and before which (``valid_to``, null while current) it stood."""
