@@ -42,3 +42,23 @@ def test_unknown_table_is_an_error(spark, data_dir, outputs_in):
     assert stored_table(spark, "silver_by_year").count() > 0
     with pytest.raises(LookupError):
         stored_table(spark, "kpi_results")
+
+
+def test_layers_are_found_by_name_and_replaced(spark, data_dir, outputs_in):
+    small = os.path.join(data_dir, "sf0.001")
+    report = [tuple(r) for r in jobs.layer_refresh_job(spark, small).collect()]
+    assert [r[0] for r in report] == ["bronze", "silver", "gold", "kpi"]
+    assert report == [tuple(r) for r in jobs.layer_refresh_job(spark, small).collect()]
+    other = spark.newSession()
+    assert [other.table(name).count() for _, name, _ in report] == [rows for _, _, rows in report]
+    for name, query in (("silver_encounters_final", jobs.silver_encounters), ("gold_encounters_final", jobs.gold_encounters)):
+        assert _bag(other.table(name)) == _bag(query(spark, small))
+    assert other.table("encounters_bronze_rowid").count() == jobs.read_encounters(spark, small).count()
+
+
+def test_kpi_results_can_be_queried_by_name_after_a_rerun(spark, data_dir, outputs_in):
+    small = os.path.join(data_dir, "sf0.001")
+    first = _bag(jobs.kpi_results_job(spark, small))
+    jobs.kpi_results_job(spark, small)
+    assert _bag(spark.newSession().sql("SELECT * FROM kpi_results")) == first
+    assert _bag(stored_table(spark, "kpi_results")) == first

@@ -9,17 +9,22 @@ DataFrame; jobs that store tables return what they stored, and
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.operators import audit, identity, kpis, pathways, profile, readmission, reports
 from wardline.operators.dedup import first_arrivals
 from wardline.plans import cleaning_job, export, kpi_job
 from wardline.plans.cleaning import CleaningRun
+from wardline.plans.extract_profile import ExtractProfile
 from wardline.plans.figures import PublishedFigures
 from wardline.plans.incremental import IncrementalSilver
+from wardline.plans.layers import refresh_layers
 from wardline.plans.lineage import TracedRun, raw_row_lineage as trace_rows
 from wardline.plans.merged_silver import MergedSilver, arrival_month, month_date
-from wardline.schema import SILVER_COLUMNS
+from wardline.schema import LOADED_AT, SILVER_COLUMNS
 from wardline.session import materialise, run_dir
 from wardline.sources import encounters, outputs, vocabulary
 
@@ -267,10 +272,11 @@ def kpi_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, compute the ten KPIs, store ``kpi_results`` (replacing it) and read it back."""
+    """Clean, compute the ten KPIs, store them as the table ``kpi_results`` (replacing it) and read it back."""
     target = outputs.new_target(spark, "kpi_results")
     stored = kpi_job.kpi_results_job(cleaning_run(spark, data_dir), target)
     outputs.publish(spark, "kpi_results", target)
+    outputs.name_table(spark, "kpi_results", target)
     return stored
 
 
@@ -439,6 +445,13 @@ def raw_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.summary
 
 
+def monthly_extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per month of arrival, and how many identifiers each month brings for the first time."""
+    found = ExtractProfile(spark, run_dir(spark, "extract_profile"))
+    found.add(raw_table(spark, data_dir), arrival_month(F.col(LOADED_AT)))
+    return found.batches().select(month_date("batch").alias("load_month"), "*").drop("batch")
+
+
 def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date column, non-empty texts that are not real day-month-year dates, and empty rows."""
     return profile.date_parse_failures(cleaning_run(spark, data_dir).parsed)
@@ -490,6 +503,11 @@ def encounter_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.silver.select(*SILVER_COLUMNS)
 
 
+def layer_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store bronze, silver, gold and the KPIs as named tables and report how many rows each holds."""
+    return refresh_layers(raw_table(spark, data_dir), code_map(spark, data_dir), partial(outputs.new_target, spark))
+
+
 def silver_yearly_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver by encounter year and report the rows of each year."""
     target = outputs.new_target(spark, "silver_by_year")

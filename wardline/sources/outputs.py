@@ -42,3 +42,12 @@ def stored_table(spark: SparkSession, name: str) -> DataFrame:
     if target is None:
         raise LookupError(f"no finished run has stored {name}")
     return spark.read.parquet(target)
+
+
+def name_table(spark: SparkSession, name: str, target: str) -> None:
+    """Let SQL in every session of this catalogue read the files at ``target`` as ``name``.
+
+    The name is a view that is replaced in one step: a reader sees the earlier files or the new ones, never some of each.
+    """
+    quoted = target.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{quoted}`")
