@@ -31,7 +31,7 @@ def test_updates_equal_rebuilds(spark, data_dir, scratch_dir):
     figures = PublishedFigures(spark, f"{scratch_dir}/figures")
     start, before = F.to_timestamp(F.lit("2000-01-01")), {}
     for k, end in enumerate(ends, 1):
-        silver.merge(raw.filter((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)), f"until {k}")
+        silver.apply(raw.filter((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)), f"until {k}")
         start = end
         if k == 2:
             continue  # two batches are caught up on at once

@@ -46,10 +46,10 @@ def test_merging_equals_rebuilding(spark, raw, vocab, scratch_dir):
     one_by_one = MergedSilver(spark, f"{scratch_dir}/slices", vocab)
     for k in range(4):
         batch = raw.filter(F.col("slice") == k)
-        one_by_one.merge(batch, f"slice {k}")
+        one_by_one.apply(batch, f"slice {k}")
         if k == 1:
             one_by_one.compact()
-            one_by_one.merge(batch, "slice 1")  # repeated after a restart
+            one_by_one.apply(batch, "slice 1")  # repeated after a restart
         expected = Counter((state_id, *key[1:]) for key, state_id in states[k].items())
         assert _bag(one_by_one.silver()) == expected
     audit = {r.batch: r for r in one_by_one.audit().collect()}
@@ -65,7 +65,7 @@ def test_merging_equals_rebuilding(spark, raw, vocab, scratch_dir):
     start = F.to_timestamp(F.lit("2024-10-01"))
     quarters = lambda loaded_at: F.least(F.lit(3), F.floor(F.months_between(loaded_at, start) / 5)).cast("bigint") + 1
     at_once = MergedSilver(spark, f"{scratch_dir}/at-once", vocab)
-    at_once.merge(raw, "all", quarters)
+    at_once.apply(raw, "all", quarters)
     assert _bag(at_once.history()) == _bag(one_by_one.history())
     for k in range(4):
         as_of = at_once.history().filter((F.col("valid_from") <= k + 1) & (F.col("valid_to").isNull() | (F.col("valid_to") > k + 1)))
@@ -74,10 +74,10 @@ def test_merging_equals_rebuilding(spark, raw, vocab, scratch_dir):
 
 def test_a_late_row_changes_its_own_patient_day_only(spark, raw, vocab, scratch_dir):
     store = MergedSilver(spark, f"{scratch_dir}/late", vocab)
-    store.merge(raw, "all")
+    store.apply(raw, "all")
     day = raw.filter("encounter_id IS NULL AND discharge_date IS NOT NULL AND patient_id IS NOT NULL").limit(1)
     late = day.withColumns({"primary_diagnosis": F.lit("Stroke"), "severity_level": F.lit("Critical"), "discharge_date": F.col("admission_date")})
-    store.merge(late, "late")
+    store.apply(late, "late")
     changed = store.history().filter("valid_from = 2").select("patient_id", "encounter_date").distinct()
     assert changed.count() == 1
     full = CleaningRun(raw.drop("slice").unionByName(late.drop("slice")), vocab).silver

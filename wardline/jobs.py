@@ -20,7 +20,6 @@ from wardline.plans import cleaning_job, export, kpi_job
 from wardline.plans.cleaning import CleaningRun
 from wardline.plans.extract_profile import ExtractProfile
 from wardline.plans.figures import PublishedFigures
-from wardline.plans.incremental import IncrementalSilver
 from wardline.plans.layers import refresh_layers
 from wardline.plans.lineage import TracedRun, raw_row_lineage as trace_rows
 from wardline.plans.merged_silver import MergedSilver, arrival_month, month_date
@@ -482,7 +481,9 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every raw row, and which published encounter stands for it."""
-    return trace_rows(TracedRun(raw_table(spark, data_dir), code_map(spark, data_dir)))
+    run = TracedRun(raw_table(spark, data_dir), code_map(spark, data_dir))
+    run.store_cleaned(run_dir(spark, "traced_rows"))
+    return trace_rows(run)
 
 
 def kpi_benchmark_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -521,10 +522,10 @@ def two_feed_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both extracts are read with their own schemas, aligned by column name
     and made text. Silver is first built from the main extract, then the
-    feed is merged in: only the patient-days the feed touches are rebuilt.
+    feed is merged in: only its new rows are added, and only the patient-days they touch renumbered.
     The result equals a full rebuild over both extracts.
     """
-    store = IncrementalSilver(spark, run_dir(spark, "two_feed_silver"), code_map(spark, data_dir))
+    store = MergedSilver(spark, run_dir(spark, "two_feed_silver"), code_map(spark, data_dir))
     main = spark.read.parquet(_path(data_dir, "encounters_raw"))
     feed = spark.read.parquet(_path(data_dir, "encounters_text_feed"))
     store.apply(encounters.as_text_extract(main), "main")
@@ -535,7 +536,7 @@ def two_feed_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def _merged_by_month(spark: SparkSession, data_dir: str, name: str) -> MergedSilver:
     """A new silver store into which the raw extract was merged, one batch for each month of arrival."""
     store = MergedSilver(spark, run_dir(spark, name), code_map(spark, data_dir))
-    store.merge(raw_table(spark, data_dir), "extract", arrival_month)
+    store.apply(raw_table(spark, data_dir), "extract", arrival_month)
     return store
 
 

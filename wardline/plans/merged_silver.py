@@ -11,6 +11,7 @@ repeated after a failure overwrites what the failed one left.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -18,17 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.operators import identity
-from wardline.operators.publish import publish_silver
+from wardline.operators.publish import in_period, publish_silver
 from wardline.operators.sequencing import sequence_within
 from wardline.operators.standardise import RAW_ORDER
 from wardline.plans.cleaning import CleaningRun
-from wardline.schema import BUSINESS_KEYS, LOADED_AT, SILVER_COLUMNS, SILVER_SCHEMA
+from wardline.schema import BUSINESS_KEYS, HIGH_ACUITY_LEVELS, LOADED_AT, PERIOD_END, PERIOD_START, SILVER_COLUMNS, SILVER_SCHEMA
 from wardline.session import materialise
 from wardline.sources.encounters import raw_with_arrival
 from wardline.sources.vocabulary import Vocabulary
 
 MONTH = "encounter_month"
 _DAY = ("patient_id", "encounter_date")
+_DAILY = "encounter_date date, encounter_type string, encounters bigint, admitted bigint, high_acuity bigint, merge bigint"
 _MERGES = "merge bigint, generation bigint, merge_id string, batch bigint, raw_rows bigint"
 
 
@@ -62,7 +64,7 @@ class MergedSilver:
         self.vocab = vocab
 
     # -- write -----------------------------------------------------------------------
-    def merge(self, raw: DataFrame, merge_id: str, batch_of: Callable[[Column], Column] | None = None) -> None:
+    def apply(self, raw: DataFrame, merge_id: str, batch_of: Callable[[Column], Column] | None = None) -> None:
         """Merge raw rows; a ``merge_id`` that was merged before changes nothing.
 
         The rows are one batch, unless ``batch_of`` numbers batches by a row's arrival time. Many batches merged at once
@@ -82,6 +84,7 @@ class MergedSilver:
         months = [row[0] for row in rows.select(F.trunc("encounter_date", "month")).distinct().collect()]
         self._write(self._new_identified(rows, months), "identified", generation, number)
         self._write(self._changed_unidentified(rows, months), "unidentified", generation, number)
+        self._write_daily(generation, number)
 
         counts = raw.groupBy(batch_of(F.col(LOADED_AT)).alias("batch")).agg(F.count(F.lit(1)).alias("raw_rows"))
         labels = F.lit(number).alias("merge"), F.lit(generation).alias("generation"), F.lit(merge_id).alias("merge_id")
@@ -147,6 +150,20 @@ class MergedSilver:
         rows = rows.withColumn(MONTH, F.trunc("encounter_date", "month")).hint("rebalance", MONTH)
         rows.write.mode("overwrite").partitionBy(MONTH).parquet(f"{self.root}/{table}/generation={generation}/merge={merge}")
 
+    def _write_daily(self, generation: int, merge: int) -> None:
+        """Count the rows that a merge added per day and type, from its own files."""
+        folder = f"generation={generation}/merge={merge}"
+        columns = "encounter_date date, encounter_type string, severity_level string, is_admitted int, change string"
+        parts = [self.spark.read.schema(columns).parquet(f"{self.root}/{table}/{folder}") for table in ("identified", "unidentified")]
+        # Rows with an ID are stored only when they are new, and so have no ``change``.
+        added = parts[0].unionByName(parts[1].filter("change = 'added'"))
+        counts = added.groupBy("encounter_date", "encounter_type").agg(
+            F.count(F.lit(1)).alias("encounters"),
+            F.count_if(F.col("is_admitted") == 1).alias("admitted"),
+            F.count_if(F.col("severity_level").isin(*HIGH_ACUITY_LEVELS)).alias("high_acuity"),
+        )
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/daily/merge={merge}")
+
     def _log(self, rows: DataFrame) -> None:
         rows.coalesce(1).write.mode("append").parquet(f"{self.root}/merges")
 
@@ -189,6 +206,12 @@ class MergedSilver:
         identified = self._read("identified", "batch bigint").select(*BUSINESS_KEYS, F.col("encounter_id").alias("encounter_id_clean"))
         return publish_silver(identified.unionByName(self._newest()))
 
+    def daily_activity(self, start: datetime.date = PERIOD_START, end: datetime.date = PERIOD_END) -> DataFrame:
+        """Encounters, admissions and high-acuity encounters per day and type, summed over the merges' own counts."""
+        last = self.merges().agg(F.max("merge")).first()[0]
+        counts = self.spark.read.schema(_DAILY).parquet(f"{self.root}/daily").filter((F.col("merge") <= F.lit(last)) & in_period(start, end))
+        return counts.groupBy("encounter_date", "encounter_type").agg(*(F.sum(c).alias(c) for c in ("encounters", "admitted", "high_acuity")))
+
     def additions(self) -> DataFrame:
         """Each silver row once, with the ``batch`` that brought it; ``encounter_id`` is that of the source."""
         identified = self._read("identified", "batch bigint").select(*BUSINESS_KEYS, "batch")

@@ -1,13 +1,13 @@
 """Structured Streaming jobs that keep silver, KPI results and daily activity current.
 
 Raw rows arrive as a stream (for example Parquet files landing in a folder in
-``loaded_at`` order). Each micro-batch goes through
-:class:`wardline.plans.incremental.IncrementalSilver`: it is stored in bronze
-under the ids of its stream and batch, and silver is rebuilt only for the
-months the batch touches. Late rows are never dropped; they may change earlier output
+``loaded_at`` order). Each micro-batch goes into a silver store under the ids of its stream and batch:
+:class:`wardline.plans.merged_silver.MergedSilver` adds its new rows and renumbers the patient-days they touch;
+:class:`wardline.plans.incremental.IncrementalSilver`, for sources that correct earlier batches, keeps the raw
+rows and rebuilds the months the batch touches. Late rows are never dropped; they may change earlier output
 (remove a duplicate, renumber synthetic ID suffixes), exactly as a full
 rebuild would. The streaming checkpoint records committed batches; a batch
-replayed after a failure overwrites its own bronze rows, so stopping and
+replayed after a failure counts once, so stopping and
 restarting at any point loses and doubles nothing.
 """
 
@@ -21,16 +21,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardline.operators import kpis
 from wardline.operators.publish import publish_gold
+from wardline.plans.figures import PublishedFigures
 from wardline.plans.incremental import IncrementalSilver
+from wardline.plans.merged_silver import MergedSilver
 from wardline.session import materialise
 from wardline.sources.sinks import write_kpi_results
 
 
 def maintain_silver(
     stream: DataFrame,
-    store: IncrementalSilver,
+    store: IncrementalSilver | MergedSilver,
     checkpoint_location: str,
-    after_batch: Callable[[IncrementalSilver, int], None] | None = None,
+    after_batch: Callable[[IncrementalSilver | MergedSilver, int], None] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start a streaming query that applies every micro-batch of raw rows to ``store``.
@@ -63,3 +65,12 @@ def kpi_refresher(target: str) -> Callable[[IncrementalSilver, int], None]:
         write_kpi_results(kpis.kpi_results(gold), target)
 
     return refresh
+
+
+def figures_updater(figures: PublishedFigures) -> Callable[[MergedSilver, int], None]:
+    """An ``after_batch`` hook that adds the KPIs as of each batch, from the batch's rows and stored counts."""
+
+    def update(store: MergedSilver, batch_id: int) -> None:
+        figures.update(store)
+
+    return update
