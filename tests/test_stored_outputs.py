@@ -31,6 +31,7 @@ def test_cleaning_job_registers_stages_and_replaces_tables(spark, data_dir, outp
         assert spark.table(name).columns == getattr(jobs, name)(spark, small).columns
         assert spark.table(name).count() > 0
     assert spark.table("duplicate_rows").count() + sum(silver.values()) == spark.table("valid_spells").count()
+    assert _bag(stored_table(spark, "cleaning_funnel")) == _bag(jobs.cleaning_funnel(spark, small))
     gold = _bag(jobs.gold_encounters(spark, small))
     jobs.encounter_cleaning_job(spark, small)
     assert _bag(stored_table(spark, "silver_encounters")) == silver

@@ -26,6 +26,7 @@ from wardline.plans.merged_silver import MergedSilver, arrival_month, month_date
 from wardline.schema import LOADED_AT, SILVER_COLUMNS
 from wardline.session import materialise, run_dir
 from wardline.sources import encounters, outputs, vocabulary
+from wardline.sources.sinks import write_table
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -495,10 +496,12 @@ def kpi_benchmark_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- jobs that store tables --------------------------------------------------------------
 def encounter_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning flow, register stages as views, store silver and gold; return silver."""
+    """Run the cleaning flow, register stages as views, store silver, gold and the cleaning funnel; return silver."""
     names = ("cleaned_rows", "silver_encounters", "gold_encounters")
     targets = [outputs.new_target(spark, name) for name in names]
     result = cleaning_job.encounter_cleaning_job(cleaning_run(spark, data_dir), *targets)
+    names, targets = (*names, "cleaning_funnel"), [*targets, outputs.new_target(spark, "cleaning_funnel")]
+    write_table(result.funnel, targets[-1])
     for name, target in zip(names, targets):
         outputs.publish(spark, name, target)
     return result.silver.select(*SILVER_COLUMNS)

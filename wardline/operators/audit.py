@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.text import strip_spaces
@@ -21,26 +21,39 @@ def bronze_row_ids(raw: DataFrame) -> DataFrame:
     return sequence_within(raw, [], order, seq="bronze_row_id", materialise_input=False)
 
 
+FUNNEL = ("raw", "valid_dates", "deduplicated", "gold")
+
+
+def raw_funnel_counts() -> list[Column]:
+    """The funnel's first two counts, as aggregates over the flagged raw rows."""
+    passes = (F.col("has_discharge_date") == 1) & (F.col("is_discharge_on_or_after_admission") == 1)
+    return [F.count(F.lit(1)).alias("raw"), F.count_if(passes).alias("valid_dates")]
+
+
+def silver_funnel_counts(start, end) -> list[Column]:
+    """The funnel's last two counts, as aggregates over the deduplicated or the silver rows."""
+    return [F.count(F.lit(1)).alias("deduplicated"), F.count_if(in_period(start, end)).alias("gold")]
+
+
 def cleaning_funnel(spell_flags: DataFrame, deduplicated: DataFrame, start, end) -> DataFrame:
     """Row counts through cleaning: raw, valid dates, deduplicated, gold; with the change per step.
 
     Two aggregations (one over the flagged raw rows, one over the
     deduplicated rows) give all four counts; ID repair changes no count.
     """
-    passes = (F.col("has_discharge_date") == 1) & (F.col("is_discharge_on_or_after_admission") == 1)
-    raw_counts = spell_flags.agg(F.count(F.lit(1)).alias("raw"), F.count_if(passes).alias("valid_dates"))
-    dedup_counts = deduplicated.agg(
-        F.count(F.lit(1)).alias("deduplicated"), F.count_if(in_period(start, end)).alias("gold")
-    )
-    stages = ["raw", "valid_dates", "deduplicated", "gold"]
-    both = raw_counts.unionByName(dedup_counts, allowMissingColumns=True).agg(
-        *[F.max(s).alias(s) for s in stages]
-    )
+    raw_counts = spell_flags.agg(*raw_funnel_counts())
+    dedup_counts = deduplicated.agg(*silver_funnel_counts(start, end))
+    both = raw_counts.unionByName(dedup_counts, allowMissingColumns=True).agg(*[F.max(s).alias(s) for s in FUNNEL])
+    return funnel_rows(both)
+
+
+def funnel_rows(counts: DataFrame) -> DataFrame:
+    """One row per step from one row of its counts, with the change from the step before."""
     entries = [
         F.struct(F.lit(i + 1).alias("step"), F.lit(s).alias("stage"), F.col(s).cast("bigint").alias("rows"))
-        for i, s in enumerate(stages)
+        for i, s in enumerate(FUNNEL)
     ]
-    rows = both.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
+    rows = counts.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
     change = F.col("rows") - F.lag("rows").over(Window.orderBy("step"))
     return rows.withColumn("change", change)
 

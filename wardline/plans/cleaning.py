@@ -10,10 +10,10 @@ from __future__ import annotations
 import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wardline.operators import dedup, identity, normalise, publish, rules, standardise
+from wardline.operators import audit, dedup, identity, normalise, publish, rules, standardise
 from wardline.plans.stages import STAGES
 from wardline.schema import PERIOD_END, PERIOD_START
 from wardline.sources.encounters import raw_with_arrival
@@ -176,7 +176,13 @@ class CleaningRun:
         source, columns = STAGES[name]
         return getattr(self, source).selectExpr(*columns)
 
-    def store_cleaned(self, target: str) -> None:
-        """Clean every row once and store the result; all later stages start from the stored rows."""
-        self.enriched = write_table(self.enriched, target)
+    def store_cleaned(self, target: str, counts: Observation | None = None) -> None:
+        """Clean every row once and store the result; all later stages start from the stored rows.
+
+        ``counts`` observes the cleaning funnel's first two counts on the way.
+        """
+        enriched = self.enriched
+        if counts is not None:
+            enriched = self._enrich(standardise.valid_spells(self.spell_flags.observe(counts, *audit.raw_funnel_counts())))
+        self.enriched = write_table(enriched, target)
         self._stored = True

@@ -92,14 +92,13 @@ class MergedSilver:
 
     def _new_identified(self, rows: DataFrame, months: list) -> DataFrame:
         """Rows with an ID that silver doesn't hold yet, with the batch that brought them."""
-        first = rows.filter(F.col("encounter_id").isNotNull()).groupBy(*BUSINESS_KEYS).agg(F.min("batch").alias("batch"))
+        arriving = rows.filter(F.col("encounter_id").isNotNull()).select(*BUSINESS_KEYS, "batch")
         known = self._read("identified", "batch bigint", months)
-        if known is None:
-            return first
-        # The arriving rows pick their counterparts first, so a few late rows shuffle little of a large month.
-        arriving, match = _matches(first.select(*BUSINESS_KEYS), BUSINESS_KEYS)
-        copies, same = _matches(known.select(*BUSINESS_KEYS).join(arriving, match, "left_semi"), BUSINESS_KEYS)
-        return first.join(copies, same, "left_anti")
+        if known is not None:
+            # Stored rows of other patient-days are left out first, so a few late rows shuffle little of a large month.
+            days, match = _matches(arriving.select(*_DAY).distinct(), _DAY)
+            arriving = arriving.unionByName(known.withColumn("batch", F.lit(0).cast("bigint")).join(days, match, "left_semi"))
+        return arriving.groupBy(*BUSINESS_KEYS).agg(F.min("batch").alias("batch")).filter("batch > 0")
 
     def _changed_unidentified(self, rows: DataFrame, months: list) -> DataFrame:
         """New versions of rows without an ID, on the patient-days that the batches touch."""
@@ -154,7 +153,9 @@ class MergedSilver:
         """Count the rows that a merge added per day and type, from its own files."""
         folder = f"generation={generation}/merge={merge}"
         columns = "encounter_date date, encounter_type string, severity_level string, is_admitted int, change string"
-        parts = [self.spark.read.schema(columns).parquet(f"{self.root}/{table}/{folder}") for table in ("identified", "unidentified")]
+        parts = [
+            self.spark.read.schema(columns).parquet(f"{self.root}/{table}/{folder}").drop(MONTH) for table in ("identified", "unidentified")
+        ]
         # Rows with an ID are stored only when they are new, and so have no ``change``.
         added = parts[0].unionByName(parts[1].filter("change = 'added'"))
         counts = added.groupBy("encounter_date", "encounter_type").agg(
