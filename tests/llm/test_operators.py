@@ -93,6 +93,19 @@ def test_repeated_passages_equal_brute_force(docs, rows, empty):
     assert any(r.n_removed for r in found) and substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_rows_without_id_are_documents_of_their_own(spark):
+    rng = random.Random(12)
+    passage, own = _text(rng, 60), [_text(rng, 50) for _ in range(3)]
+    texts = [f"{passage} {own[0]}", f"{own[1]} {passage}", f"{own[2]} {passage}"]
+    table = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (-5, texts[2])], "doc_id long, text string")
+    rows = substring_dedup.remove_repeats(table).collect()
+    kept = [bytes(r.kept).decode() for r in rows]
+    # Text of their own stays whole; the passage stays once, in a row without id.
+    assert all(sum(text[1:-1] in k for k in kept) == 1 for text in own)
+    assert [r.doc_id for r in rows if passage in bytes(r.kept).decode()] == [None]
+    assert sorted(r.n_spans for r in rows) == [0, 1, 1]
+
+
 def test_frequent_passages_are_spread_over_buckets(spark):
     rng = random.Random(8)
     passage = _text(rng, 60)

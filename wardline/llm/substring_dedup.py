@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardline.llm.shared import NO_ID, corpus_buckets, item_keys, keyed_texts, repeated_items
+from wardline.llm.shared import corpus_buckets, item_keys, keyed_texts, repeated_items
 from wardline.llm.tables import stored
 
 _GRAM = 48
@@ -137,10 +137,15 @@ def remove_repeats(documents: DataFrame, *, length: int = 100, keep: tuple[str,
 
     ``kept`` is the text's UTF-8 bytes without those in repeated strings of
     ``length`` bytes (64 at least), ``n_spans`` the number of maximal removed stretches. Null
-    is an empty text. Strings never cross documents. A null doc_id comes before all others. Ids should be unique:
-    equal rows are judged as one document, and different texts under one id lose the same stretches.
+    is an empty text. Strings never cross documents. Rows with a null doc_id come before all others, in an order fixed by their texts. Ids should be
+    unique: equal rows are judged as one document, and different texts under one id lose the same stretches.
     Runs whose hash occurs more than ``often`` times are compared string by string; the result is the same.
     """
+    # Rows without id take numbers below all ids, by their text.
+    least = min(documents.agg(F.min(F.col("doc_id").cast("long"))).first()[0] or 0, 0)
+    room = max(least + (1 << 63) - 1, 1)
+    unnamed = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(room)) - F.lit(1 << 62) - F.lit(1 << 62)
+    documents = documents.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), unnamed))
     texts = keyed_texts(documents)
     buckets = corpus_buckets(documents)
     repeats = repeated_items(texts, lambda text: string_runs(text, length)[2], buckets, often)
@@ -210,7 +215,7 @@ def remove_repeats(documents: DataFrame, *, length: int = 100, keep: tuple[str,
                 removed = _stretches([(s["start"], min(s["end"] + length - 1, len(text))) for s in spans or () if s["start"] < len(text)])
                 edges = [0, *(e for stretch in removed for e in stretch), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((None if doc_id == NO_ID else doc_id, kept, len(text), len(text) - len(kept), len(removed)))
+                rows.append((None if doc_id < least else doc_id, kept, len(text), len(text) - len(kept), len(removed)))
             own = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, types)]
             yield pa.RecordBatch.from_arrays(own + [batch.column(c) for c in keep], names=[*names, *keep])
 
