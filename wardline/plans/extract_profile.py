@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.operators.profile import missing_columns
-from wardline.schema import LOADED_AT
 from wardline.session import materialise
 from wardline.sources.encounters import raw_with_arrival
 
