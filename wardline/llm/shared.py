@@ -5,6 +5,10 @@ numbers, not as rows; each bucket is then searched for repeats on its own. The
 number of buckets follows the size of the corpus, so a bucket stays small and
 two different items seldom look alike. A false repeat costs its user a
 needless check, never a result.
+
+Documents are dealt in chunks. An item that a chunk has more than once is known
+to repeat, so its bucket hears of it once from each chunk, however many
+documents share it.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +26,10 @@ from pyspark.sql import functions as F
 NO_ID = -(1 << 63)
 _CHUNK = 1_500_000
 
+# What a row of a chunk holds: facts about its documents, their items that repeat within the
+# chunk, items that it has once, and how often it has each item that repeats.
+_FACTS, _KNOWN, _ONCE, _MANY = range(4)
+
 
 def keyed_texts(documents: DataFrame, *more: str) -> DataFrame:
     """``doc_id`` as a number, null as NO_ID, the text's UTF-8 bytes, null as empty, and ``more`` columns."""
@@ -46,71 +55,107 @@ def item_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (bucket_of(hashes, buckets).astype(np.int64) << 32) | hashes.astype(np.uint32)
 
 
+def dealt_chunk(ids: list[int], found: list[np.ndarray], buckets: int) -> list[tuple[int, int, bytes, bytes, bytes]]:
+    """Rows (bucket, kind, ids, counts, items) for a chunk of documents ``ids`` with the hashes ``found``.
+
+    What needs no search goes to a group below 0, of which there are as many as buckets.
+    """
+    ids, counts = np.array(ids, np.int64), np.array([len(h) for h in found])
+    whole = np.array([int(np.bitwise_xor.reduce(h * np.uint64(0x9E3779B97F4A7C15) ^ (h >> np.uint64(31)))) if len(h) else 0 for h in found], np.uint64)
+    own = -1 - xxhash.xxh3_64_intdigest(ids.tobytes()) % buckets
+    rows = [(own, _FACTS, ids.tobytes(), counts.astype(np.int32).tobytes(), whole.tobytes())]
+    every, doc = np.concatenate(found), np.repeat(np.arange(len(ids)), counts)
+    if not len(every):
+        return rows
+
+    keys = item_keys(every, buckets)
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.r_[True, np.diff(keys[order]) != 0])
+    times = np.diff(np.r_[starts, len(keys)])
+    again = np.zeros(len(keys), bool)
+    again[order[np.repeat(times > 1, times)]] = True
+    if again.any():
+        some, count = np.unique(doc[again], return_counts=True)
+        rows.append((own, _KNOWN, ids[some].tobytes(), count.astype(np.int32).tobytes(), every[again].astype(np.uint32).tobytes()))
+        repeated, often = keys[order[starts[times > 1]]], times[times > 1].astype(np.int32)
+        for b, part in _by_bucket(repeated >> 32):
+            rows.append((b, _MANY, b"", often[part].tobytes(), repeated[part].astype(np.uint32).tobytes()))
+
+    bucket = bucket_of(every[~again], buckets)
+    order = np.argsort(bucket, kind="stable")
+    low, doc = every[~again][order].astype(np.uint32), doc[~again][order]
+    for b, part in _by_bucket(bucket[order]):
+        some, count = np.unique(doc[part], return_counts=True)
+        rows.append((b, _ONCE, ids[some].tobytes(), count.astype(np.int32).tobytes(), low[part].tobytes()))
+    return rows
+
+
+def _by_bucket(ordered: np.ndarray) -> list[tuple[int, slice]]:
+    """Each bucket in ``ordered`` and where it lies there."""
+    ends = np.r_[np.flatnonzero(np.diff(ordered)) + 1, len(ordered)] if len(ordered) else []
+    return [(int(ordered[b - 1]), slice(a, b)) for a, b in zip([0, *ends], ends)]
+
+
+def _packed(frame: pd.DataFrame, column: str, kind: int, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(frame[column][frame["kind"] == kind]), dtype)
+
+
 def repeated_items(texts: DataFrame, hashes: Callable[[bytes], np.ndarray], buckets: int, often: int | None = None) -> DataFrame:
     """Which of each document's hashes occur again, in it or in another document.
 
     ``hashes`` gives a text's items as unsigned 64-bit hashes; an item that it
     gives twice counts as repeated. Returns rows (doc_id, n, hash, repeats,
     items): one for each document with ``n``, its number of items, and a hash
-    of them all; and for each bucket in which it has repeats, their number and
+    of them all; and some for its repeats, each with a number of them and
     their low 32 bits, packed. The columns that a row doesn't use are null.
     With ``often``, each item that occurs more than so many times also has a row,
     with its ``item_keys`` number as ``hash`` and a null doc_id.
     """
+    columns = ["doc_id", "n", "hash", "repeats", "items"]
 
     def deal(batches):
-        names = ["bucket", "ids", "counts", "items"]
-        types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-
-        def packed(ids, found):
-            ids, counts = np.array(ids, np.int64), np.array([len(h) for h in found])
-            whole = np.array([int(np.bitwise_xor.reduce(h * np.uint64(0x9E3779B97F4A7C15) ^ (h >> np.uint64(31)))) if len(h) else 0 for h in found], np.uint64)
-            rows = [(-1 - int(ids[0]) % 64, ids.tobytes(), counts.astype(np.int32).tobytes(), whole.tobytes())]
-            every, doc = np.concatenate(found), np.repeat(np.arange(len(ids)), counts)
-            bucket = bucket_of(every, buckets)
-            order = np.argsort(bucket, kind="stable")
-            low, doc = every[order].astype(np.uint32), doc[order]
-            ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-            for b, (start, end) in enumerate(zip(np.r_[0, ends[:-1]], ends)):
-                if end > start:
-                    own, count = np.unique(doc[start:end], return_counts=True)
-                    rows.append((b, ids[own].tobytes(), count.astype(np.int32).tobytes(), low[start:end].tobytes()))
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+        names = ["bucket", "kind", "ids", "counts", "items"]
+        types = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
 
+        def rows(ids, found):
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*dealt_chunk(ids, found, buckets)), types)], names=names)
+
+        ids, found, size = [], [], 0
         for batch in batches:
-            ids, found, size = [], [], 0
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
                 ids.append(doc_id.as_py())
                 found.append(hashes(text.as_py()))
                 size += len(found[-1])
                 if size >= _CHUNK:
-                    yield packed(ids, found)
+                    yield rows(ids, found)
                     ids, found, size = [], [], 0
-            if ids:
-                yield packed(ids, found)
+        if ids:
+            yield rows(ids, found)
+
+    def repeats(ids: np.ndarray, counts: np.ndarray, items: np.ndarray) -> pd.DataFrame:
+        ends = np.cumsum(counts)
+        packed = [items[b - n : b].tobytes() for n, b in zip(counts, ends) if n]
+        return pd.DataFrame({"doc_id": ids[counts > 0], "n": None, "hash": None, "repeats": counts[counts > 0], "items": packed})
 
     def search(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        ids = np.concatenate([np.frombuffer(b, np.int64) for b in frame["ids"]])
-        counts = np.concatenate([np.frombuffer(b, np.int32) for b in frame["counts"]])
         if key[0] < 0:
-            whole = np.concatenate([np.frombuffer(b, np.int64) for b in frame["items"]])
-            return pd.DataFrame({"doc_id": ids, "n": counts, "hash": whole, "repeats": None, "items": None})
-        items = np.concatenate([np.frombuffer(b, np.uint32) for b in frame["items"]])
-        ordered = np.sort(items)
-        again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        place = np.minimum(np.searchsorted(again, items), max(len(again) - 1, 0))
-        hit = again[place] == items if len(again) else np.zeros(len(items), bool)
-        starts = np.cumsum(counts) - counts
-        found = np.add.reduceat(hit.astype(np.int32), starts)
-        kept, ends = items[hit], np.cumsum(found)
-        some = np.flatnonzero(found)
-        packed = [kept[ends[i] - found[i] : ends[i]].tobytes() for i in some]
-        result = pd.DataFrame({"doc_id": ids[some], "n": None, "hash": None, "repeats": found[some], "items": packed})
-        if often is None:
-            return result
-        frequent = np.unique(ordered[often:][ordered[often:] == ordered[:-often]]).astype(np.int64) | (int(key[0]) << 32)
-        rows = pd.DataFrame({"doc_id": None, "n": None, "hash": frequent, "repeats": None, "items": None})
+            facts = {"doc_id": _packed(frame, "ids", _FACTS, np.int64), "n": _packed(frame, "counts", _FACTS, np.int32)}
+            facts = pd.DataFrame({**facts, "hash": _packed(frame, "items", _FACTS, np.int64), "repeats": None, "items": None})
+            known = repeats(*(_packed(frame, c, _KNOWN, t) for c, t in (("ids", np.int64), ("counts", np.int32), ("items", np.uint32))))
+            return pd.concat([facts.astype(object), known.astype(object)]) if len(known) else facts
+        items, many = (_packed(frame, "items", kind, np.uint32) for kind in (_ONCE, _MANY))
+        every = np.r_[items, many]
+        order = np.argsort(every)
+        starts = np.flatnonzero(np.r_[True, np.diff(every[order]) != 0])
+        distinct = every[order[starts]]
+        times = np.add.reduceat(np.r_[np.ones(len(items), np.int64), _packed(frame, "counts", _MANY, np.int32)][order], starts)
+        hit = (times > 1)[np.searchsorted(distinct, items)]
+        ids, counts = _packed(frame, "ids", _ONCE, np.int64), _packed(frame, "counts", _ONCE, np.int32)
+        found = np.add.reduceat(hit.astype(np.int32), np.cumsum(counts) - counts) if len(ids) else counts
+        result = repeats(ids, found, items[hit])
+        frequent = distinct[times > often].astype(np.int64) | (int(key[0]) << 32) if often is not None else []
+        rows = pd.DataFrame({"doc_id": None, "n": None, "hash": frequent, "repeats": None, "items": None}, columns=columns)
         return pd.concat([result.astype(object), rows.astype(object)]) if len(rows) else result
 
-    dealt = texts.mapInArrow(deal, "bucket int, ids binary, counts binary, items binary")
+    dealt = texts.mapInArrow(deal, "bucket int, kind int, ids binary, counts binary, items binary")
     return dealt.groupBy("bucket").applyInPandas(search, "doc_id long, n int, hash long, repeats int, items binary")
