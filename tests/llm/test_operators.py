@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardline.llm import chat, mixing, neighbours, ngram_join, packing, quality_classifier, quality_rules, sharding
+from wardline.llm import chat, mixing, neighbours, ngram_join, packing, quality_classifier, quality_rules, sharding, shared
 from wardline.llm import substring_dedup, toxicity
 
 DOCS = "doc_id long, text string, source string, size long, shard int"
@@ -69,6 +70,66 @@ def test_near_duplicates_equal_brute_force(docs, rows, empty):
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_a_shared_item_weighs_the_same_however_many_have_it():
+    rng, sizes = np.random.default_rng(9), {}
+    for n in (100, 10_000):
+        own = rng.integers(0, 1 << 63, (n, 3), dtype=np.uint64)
+        hot = np.uint64(7 << 32)
+        rows = shared.dealt_chunk(list(range(n)), [np.array([hot]) for i in range(n)], 16)
+        sizes[n] = sum(len(r[2]) + len(r[3]) + len(r[4]) for r in rows if r[0] >= 0)
+        groups = {shared.dealt_chunk([i], [own[i]], 1000)[0][0] for i in range(n)}
+    assert sizes[100] == sizes[10_000] == 8
+    assert len(groups) > 900  # what is known of documents is spread over as many groups as there are buckets
+
+
+def test_repeats_are_found_within_and_across_chunks(spark):
+    rng = random.Random(10)
+    texts = [bytes(rng.choices(range(200), k=rng.randrange(9))) for _ in range(60)] + [b"", b"\x01\x01"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary").repartition(5)
+    spread = lambda text: (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    times = Counter(b for text in texts for b in text)
+    rows = shared.repeated_items(table, spread, 16, 3).collect()
+    found = {i: [] for i in range(len(texts))}
+    for r in rows:
+        if r["items"] is not None:
+            assert len(r["items"]) == 4 * r.repeats
+            found[r.doc_id] += np.frombuffer(r["items"], np.uint32).tolist()
+    for i, text in enumerate(texts):
+        assert sorted(found[i]) == sorted(spread(bytes(b for b in text if times[b] > 1)).astype(np.uint32).tolist())
+    assert {r.doc_id: r.n for r in rows if r.n is not None} == {i: len(t) for i, t in enumerate(texts)}
+    frequent = spread(bytes(b for b in times if times[b] > 3))
+    assert sorted(r.hash for r in rows if r.doc_id is None) == sorted(shared.item_keys(frequent, 16).tolist())
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_documents_of_one_template_are_linked_as_brute_force_links_them(spark, percent):
+    rng = random.Random(percent)
+    template, texts = _text(rng, 150).split(), []
+    for i in range(240):
+        words = list(template)
+        for k in range(rng.randrange(1, 6)):
+            words[rng.randrange(150)] = f"own{i}x{k}" if k % 2 else rng.choice(WORDS)
+        texts.append(" ".join(words[: rng.choice((150, 150, 140, 125))]))
+    sets = [{tuple(w[k : k + 3]) for k in range(len(w) - 2)} for w in map(str.split, texts)]
+    label = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if both * 100 >= percent * (len(sets[a]) + len(sets[b]) - both) and label[a] != label[b]:
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(table, words=3, percent=percent).collect()}
+    assert found == dict(enumerate(label)) and 1 < len(set(label)) < 240
+
+
+def test_sets_too_far_from_their_template_never_meet(spark):
+    """All share an n-gram behind more text of their own than a partner of like size allows."""
+    rows = [("g", i, 100, 8, i, i) for i in range(500)] + [("g", 900, 100, 2, 900, 900), ("g", 901, 101, 3, 901, 901)]
+    table = spark.createDataFrame(rows, "gram string, `group` long, n int, place int, low long, high long")
+    assert [tuple(r) for r in ngram_join._group_pairs(table, 0.9).collect()] == [(901, 900)]
+
+
 def test_rows_without_id_join_groups_but_do_not_name_them(spark):
     rng = random.Random(6)
     a, b, c = (_text(rng, 60) for _ in range(3))

@@ -12,7 +12,7 @@ those are compared:
    a prefix n-gram, and are near enough in size and position, are candidates.
 4. Each n-gram's groups are first checked against one leader, the set with the
    fewest rarer n-grams. That joins most copies without pairing them all; then
-   all candidate pairs that are still apart are expanded and checked.
+   candidate pairs of groups that are still apart are expanded to their members, which are checked.
 5. Links are joined to components.
 
 A check compares whole sets of 64-bit hashes.
@@ -20,6 +20,7 @@ A check compares whole sets of 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -156,22 +157,41 @@ def _links(grams: DataFrame, percent: int) -> DataFrame:
     led = led.select(F.col("leader.group").alias("a"), "group").distinct().join(members, "group").select("a", F.col("id").alias("b"))
     first = stored(_check(led.union(members.select(F.col("group").alias("a"), F.col("id").alias("b"))), grams, percent), "ngram-links")
 
-    # What is still apart: pairs of members in different components that may be linked.
+    # What is still apart: pairs of groups that may be linked and are not of one component, then their members.
     label = components(first)
-    apart = (
-        postings.join(members, "group")
-        .join(label, "id", "left")
-        .select("gram", "id", "n", "place", F.coalesce("component", "id").alias("part"))
-    )
-    mixed = apart.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("gram")
+    members = members.join(label, "id", "left").select("group", "id", F.coalesce("component", "id").alias("part"))
+    members = stored(members, "ngram-members")
+    parts = members.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    apart = postings.join(parts, "group")
+    mixed = apart.groupBy("gram").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most").select("gram")
     apart = stored(apart.join(mixed, "gram"), "ngram-apart")
-    other = apart.select("gram", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "place", "part")))
-    near = _may_link(F.col("n"), F.col("place"), F.col("n2"), F.col("place2"), share)
-    pairs = apart.join(other, "gram").where((F.col("part") < F.col("part2")) & near)
-    rest = _check(pairs.select(F.col("id").alias("a"), F.col("id2").alias("b")), grams, percent)
+    pairs = stored(_group_pairs(apart, share), "ngram-group-pairs")
+    other = members.select(*(F.col(c).alias(f"{c}2") for c in members.columns))
+    expanded = pairs.join(members, "group").join(other, "group2").where("part <> part2 AND (group <> group2 OR id < id2)")
+    rest = _check(expanded.select(F.col("id").alias("a"), F.col("id2").alias("b")), grams, percent)
     return first.union(rest)
 
 
+def _group_pairs(postings: DataFrame, share: float) -> DataFrame:
+    """Pairs (group, group2) of ``postings`` (gram, group, n, place, low, high) that may hold links between components.
+
+    The larger set of a pair asks for the smaller one. How far back their first common n-gram is
+    bounds the sizes that either can be linked to, so each asks only for bands of such sizes, and a
+    set whose place is too far back for a partner of its own size or more can't be found at all.
+    Sets of one template with too much text of their own thus never meet.
+    """
+    step = max(-math.log(share), 0.01) / 4
+    band = lambda size: F.floor(F.log(size) / step).cast("int")
+    n, most = F.col("n"), (F.col("n") - F.col("place")) * ((1 + share) / share) - F.col("n") + 1e-6
+    least = F.greatest(n * share - 1e-6, F.lit(0.5))
+    asking = postings.where(most >= least).withColumn("band", F.explode(F.sequence(band(least), band(F.least(n + 1e-6, most)))))
+    found = postings.where(most >= n).select("gram", band(n + 1e-6).alias("band"), *(F.col(c).alias(f"{c}2") for c in ("group", "n", "place", "low", "high")))
+    ordered = (F.col("n2") < n) | ((F.col("n2") == n) & (F.col("group2") <= F.col("group")))
+    near = _may_link(n, F.col("place"), F.col("n2"), F.col("place2"), share)
+    pairs = asking.join(found, ["gram", "band"]).where(ordered & near & (F.least("low", "low2") < F.greatest("high", "high2")))
+    return pairs.select("group", "group2").distinct()
+
+
 def _may_link(n: Column, place: Column, n2: Column, place2: Column, share: float) -> Column:
     """Whether sets of these sizes, whose first common n-gram has these places, can be similar enough."""
     return F.least(n - place, n2 - place2) >= (n + n2) * (share / (1 + share)) - 1e-6
