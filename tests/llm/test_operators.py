@@ -194,12 +194,13 @@ def test_suffix_family_finds_what_came_before():
     assert len(family.levels) <= 5
 
 
-def test_shards_have_equal_sizes(spark, docs, empty):
+@pytest.mark.parametrize("part_rows", [90, 1_000_000])
+def test_shards_have_equal_sizes(spark, docs, empty, part_rows):
     rows = spark.range(4000).select(
         F.col("id").alias("doc_id"), (F.col("id") % 90 + 10).alias("size"), F.when(F.col("id") % 3 > 0, "hot").otherwise("cold").alias("source")
     )
     dealt = sharding.kd_shards(
-        rows, row_id="doc_id", size="size", num_shards=7, dimensions={"s": sharding.category_coordinate(F.col("source")), "z": F.col("size")}
+        rows, row_id="doc_id", size="size", num_shards=7, part_rows=part_rows, dimensions={"s": sharding.category_coordinate(F.col("source")), "z": F.col("size")}
     )
     shards = dealt.groupBy("shard").agg(F.sum("size").alias("size"), F.max("slot").alias("last"), F.count_distinct("slot").alias("n")).collect()
     assert len(shards) == 7 and all(s.last + 1 == s.n for s in shards)

@@ -38,6 +38,7 @@ def kd_shards(
     dimensions: Mapping[str, Column],
     num_shards: int | None = None,
     target_size: int | None = None,
+    part_rows: int = 1_000_000,
 ) -> DataFrame:
     """Deal ``rows`` into shards of near-equal total ``size``.
 
@@ -45,7 +46,7 @@ def kd_shards(
     one shard). ``dimensions`` are numeric expressions over ``rows``; each is
     scaled to its own range, null and NaN count as its lowest value. Returns the input
     columns with ``shard`` (int, from 0) and ``slot`` (long, gapless from 0
-    within the shard, by ``row_id``). Null sizes count as 0. Rows with equal
+    within the shard, in an order that ``row_id`` fixes; about ``part_rows`` rows are numbered in one task). Null sizes count as 0. Rows with equal
     ids stay separate rows but cannot be split from each other. An empty input
     gives an empty result; an input column called ``shard`` or ``slot`` is replaced.
     """
@@ -60,6 +61,7 @@ def kd_shards(
     raw = stored(raw, "shard-rows")
     ends = raw.agg(
         F.sum("_kd_size").alias("total"),
+        F.count(F.lit(1)).alias("rows"),
         *(f(n).alias(f"{p}{n}") for n in names for p, f in (("lo", F.min), ("hi", F.max))),
     ).first()
     if num_shards is None:
@@ -76,11 +78,19 @@ def kd_shards(
     while any(count > 1 for _, count in nodes):
         placed, nodes = _split(placed, nodes, len(names))
     first = F.lit([shard for shard, _ in nodes])
-    by_id = Window.partitionBy("shard").orderBy(row_id)
-    # A shard is bounded by the target size, so numbering it in one task is too.
-    return placed.select(*kept, first[F.col("_kd_node")].cast("int").alias("shard")).withColumn(
-        "slot", F.row_number().over(by_id).cast("long") - 1
-    )
+    placed = placed.select(*kept, first[F.col("_kd_node")].cast("int").alias("shard"))
+    return _numbered(placed, row_id, max(1, -(-ends["rows"] // (num_shards * part_rows))))
+
+
+def _numbered(placed: DataFrame, row_id: str, parts: int) -> DataFrame:
+    """Add ``slot``: each shard is numbered in ``parts`` parts side by side, each from where the one before ends."""
+    placed = placed.withColumn("_kd_part", F.pmod(F.xxhash64(F.col(row_id), F.lit("part")), F.lit(parts)).cast("int"))
+    before = Window.partitionBy("shard").orderBy("_kd_part").rowsBetween(Window.unboundedPreceding, -1)
+    held = placed.groupBy("shard", "_kd_part").agg(F.count(F.lit(1)).alias("rows"))
+    begins = held.select("shard", "_kd_part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_kd_begin"))
+    within = F.row_number().over(Window.partitionBy("shard", "_kd_part").orderBy(row_id)).cast("long") - 1
+    numbered = placed.withColumn("slot", within).join(begins, ["shard", "_kd_part"])
+    return numbered.select(*placed.drop("_kd_part").columns, (F.col("slot") + F.col("_kd_begin")).alias("slot"))
 
 
 def _split(placed: DataFrame, nodes: list[tuple[int, int]], dims: int) -> tuple[DataFrame, list[tuple[int, int]]]:
