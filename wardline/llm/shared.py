@@ -68,32 +68,45 @@ def dealt_chunk(ids: list[int], found: list[np.ndarray], buckets: int) -> list[t
     if not len(every):
         return rows
 
-    keys = item_keys(every, buckets)
-    order = np.argsort(keys)
-    starts = np.flatnonzero(np.r_[True, np.diff(keys[order]) != 0])
-    times = np.diff(np.r_[starts, len(keys)])
-    again = np.zeros(len(keys), bool)
+    order, starts, times = _equal_items(every)
+    again = np.zeros(len(every), bool)
     again[order[np.repeat(times > 1, times)]] = True
     if again.any():
         some, count = np.unique(doc[again], return_counts=True)
         rows.append((own, _KNOWN, ids[some].tobytes(), count.astype(np.int32).tobytes(), every[again].astype(np.uint32).tobytes()))
-        repeated, often = keys[order[starts[times > 1]]], times[times > 1].astype(np.int32)
-        for b, part in _by_bucket(repeated >> 32):
-            rows.append((b, _MANY, b"", often[part].tobytes(), repeated[part].astype(np.uint32).tobytes()))
-
-    bucket = bucket_of(every[~again], buckets)
-    order = np.argsort(bucket, kind="stable")
-    low, doc = every[~again][order].astype(np.uint32), doc[~again][order]
-    for b, part in _by_bucket(bucket[order]):
+        repeated, often = every[order[starts[times > 1]]], times[times > 1].astype(np.int32)
+        order, parts = _by_bucket(repeated, buckets)
+        repeated, often = repeated[order].astype(np.uint32), often[order]
+        rows += [(b, _MANY, b"", often[part].tobytes(), repeated[part].tobytes()) for b, part in parts]
+
+    once, doc = every[~again], doc[~again]
+    order, parts = _by_bucket(once, buckets)
+    low, doc = once[order].astype(np.uint32), doc[order]
+    for b, part in parts:
         some, count = np.unique(doc[part], return_counts=True)
         rows.append((b, _ONCE, ids[some].tobytes(), count.astype(np.int32).tobytes(), low[part].tobytes()))
     return rows
 
 
-def _by_bucket(ordered: np.ndarray) -> list[tuple[int, slice]]:
-    """Each bucket in ``ordered`` and where it lies there."""
-    ends = np.r_[np.flatnonzero(np.diff(ordered)) + 1, len(ordered)] if len(ordered) else []
-    return [(int(ordered[b - 1]), slice(a, b)) for a, b in zip([0, *ends], ends)]
+def _equal_items(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal ``hashes`` together, where each value starts in it, and how often it occurs.
+
+    Values are sorted with their places in one number, which leaves room for their lower 32 bits at least.
+    """
+    bits = np.uint64(len(hashes).bit_length())
+    ordered = np.sort((hashes.astype(np.uint64) << bits) | np.arange(len(hashes), dtype=np.uint64))
+    value = ordered >> bits
+    starts = np.flatnonzero(np.r_[True, value[1:] != value[:-1]])
+    return (ordered & np.uint64((1 << int(bits)) - 1)).astype(np.int64), starts, np.diff(np.r_[starts, len(hashes)])
+
+
+def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order of ``hashes`` by bucket, and where in it each bucket that has some lies."""
+    bucket = bucket_of(hashes, buckets)
+    order = np.argsort(bucket.astype(np.int16) if buckets < 1 << 15 else bucket, kind="stable")
+    bucket = bucket[order]
+    ends = [*(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(bucket)] if len(bucket) else []
+    return order, [(int(bucket[a]), slice(a, b)) for a, b in zip([0, *ends], ends)]
 
 
 def _packed(frame: pd.DataFrame, column: str, kind: int, dtype: type) -> np.ndarray:
@@ -145,15 +158,15 @@ def repeated_items(texts: DataFrame, hashes: Callable[[bytes], np.ndarray], buck
             return pd.concat([facts.astype(object), known.astype(object)]) if len(known) else facts
         items, many = (_packed(frame, "items", kind, np.uint32) for kind in (_ONCE, _MANY))
         every = np.r_[items, many]
-        order = np.argsort(every)
-        starts = np.flatnonzero(np.r_[True, np.diff(every[order]) != 0])
-        distinct = every[order[starts]]
+        order, starts, alike = _equal_items(every)
         times = np.add.reduceat(np.r_[np.ones(len(items), np.int64), _packed(frame, "counts", _MANY, np.int32)][order], starts)
-        hit = (times > 1)[np.searchsorted(distinct, items)]
+        hit = np.empty(len(every), bool)
+        hit[order] = np.repeat(times > 1, alike)
+        hit = hit[: len(items)]
         ids, counts = _packed(frame, "ids", _ONCE, np.int64), _packed(frame, "counts", _ONCE, np.int32)
         found = np.add.reduceat(hit.astype(np.int32), np.cumsum(counts) - counts) if len(ids) else counts
         result = repeats(ids, found, items[hit])
-        frequent = distinct[times > often].astype(np.int64) | (int(key[0]) << 32) if often is not None else []
+        frequent = every[order[starts[times > often]]].astype(np.int64) | (int(key[0]) << 32) if often is not None else []
         rows = pd.DataFrame({"doc_id": None, "n": None, "hash": frequent, "repeats": None, "items": None}, columns=columns)
         return pd.concat([result.astype(object), rows.astype(object)]) if len(rows) else result
 
