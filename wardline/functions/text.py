@@ -17,10 +17,12 @@ SPACE_SEPARATORS = "".join(chr(c) for c in range(0x110000) if unicodedata.catego
 def strip_spaces(col: Column) -> Column:
     """Remove leading and trailing Unicode space separators (category Zs).
 
-    A character-set trim, not a regular expression, so it stays cheap inside
-    generated code.
+    ASCII text, which has as many bytes as characters, can only hold plain
+    spaces. Trimming just these takes a fraction of the time that looking up
+    every character in a set does.
     """
-    return F.trim(col, F.lit(SPACE_SEPARATORS))
+    ascii_only = F.octet_length(col) == F.char_length(col)
+    return F.when(ascii_only, F.trim(col)).otherwise(F.trim(col, F.lit(SPACE_SEPARATORS)))
 
 
 def as_text(col: Column, dtype: DataType | None = None) -> Column:

@@ -44,8 +44,13 @@ def standardise(raw: DataFrame, order: Column | None = None) -> DataFrame:
 
 
 def parse_dates(std: DataFrame) -> DataFrame:
-    """Add ``<date>_parsed`` for the three day-month-year texts (null when unreadable)."""
-    return std.withColumns({f"{c}_parsed": parse_dmy(F.col(c)) for c in DATE_COLUMNS})
+    """Add ``<date>_parsed`` for the three day-month-year texts (null when unreadable).
+
+    The dates come as the one row of an inlined array. As plain columns, Spark would move every later filter on
+    them in front of this step and trim and parse the texts again for each mention of a date.
+    """
+    dates = F.struct(*(parse_dmy(F.col(c)).alias(f"{c}_parsed") for c in DATE_COLUMNS))
+    return std.select("*", F.inline(F.array(dates)))
 
 
 def flag_spell_dates(parsed: DataFrame) -> DataFrame:
