@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.fixture_rows import RAW_SCHEMA, ROWS
 from wardline.functions.text import SPACE_SEPARATORS, strip_spaces
-from wardline.operators import standardise
+from wardline.operators import dedup, standardise
+from wardline.operators.standardise import RAW_ORDER
+from wardline.schema import BUSINESS_KEYS
 
 
 def _plan(df) -> str:
@@ -24,3 +26,10 @@ def test_every_space_separator_is_stripped(spark):
     texts = [f"{s}a b{s}" for s in SPACE_SEPARATORS] + [f" {s} é b {s}" for s in SPACE_SEPARATORS] + ["\ta\n", "", "  ", None]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_spaces(F.col("t")).alias("s")).collect()
     assert [r.s for r in got] == [None if r.t is None else r.t.strip(SPACE_SEPARATORS) for r in got]
+
+
+def test_only_copied_rows_are_ranked(spark):
+    keys = [(i, *[None] * (len(BUSINESS_KEYS) - 1), o) for i, o in (("a", 1), ("b", 1), ("b", 2), (None, 1), (None, 2), ("c", 1))]
+    rows = spark.createDataFrame(keys, ", ".join(f"{c} string" for c in BUSINESS_KEYS) + f", {RAW_ORDER} int")
+    copied = dedup.copied_rows(rows)
+    assert sorted((r.encounter_id or "", r[RAW_ORDER]) for r in copied.collect()) == [("", 1), ("", 2), ("b", 1), ("b", 2)]

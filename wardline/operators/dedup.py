@@ -36,6 +36,17 @@ def business_rows(enriched: DataFrame) -> DataFrame:
 RANKS_PER_CHUNK = 50_000
 
 
+def copied_rows(rows: DataFrame) -> DataFrame:
+    """The rows that share their business keys with another row, so that only these need ranking.
+
+    Groups are found by a hash of the keys, which is all that is counted. Where two groups share a hash, a row without
+    a copy may come along; it is then the only one in its group.
+    """
+    group = F.xxhash64(*BUSINESS_KEYS)
+    groups = rows.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1").select("_group")
+    return rows.join(groups, group == F.col("_group"), "left_semi")
+
+
 def ranked_rows(rows: DataFrame) -> DataFrame:
     """Rank rows within groups equal on all business keys (null equal to null), in raw order.
 

@@ -113,7 +113,7 @@ class CleaningRun:
 
     @cached_property
     def duplicate_rows(self) -> DataFrame:
-        return dedup.source_columns(dedup.duplicate_rows(dedup.ranked_rows(self.business)))
+        return dedup.source_columns(dedup.duplicate_rows(dedup.ranked_rows(dedup.copied_rows(self.business))))
 
     @cached_property
     def deduplicated(self) -> DataFrame:
