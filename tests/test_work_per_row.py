@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.fixture_rows import RAW_SCHEMA, ROWS
 from wardline.functions.text import SPACE_SEPARATORS, strip_spaces
-from wardline.operators import dedup, standardise
+from wardline.operators import dedup, profile, standardise
 from wardline.operators.standardise import RAW_ORDER
 from wardline.schema import BUSINESS_KEYS
 
@@ -33,3 +33,10 @@ def test_only_copied_rows_are_ranked(spark):
     rows = spark.createDataFrame(keys, ", ".join(f"{c} string" for c in BUSINESS_KEYS) + f", {RAW_ORDER} int")
     copied = dedup.copied_rows(rows)
     assert sorted((r.encounter_id or "", r[RAW_ORDER]) for r in copied.collect()) == [("", 1), ("", 2), ("b", 1), ("b", 2)]
+
+
+def test_profile_holds_no_counts_for_each_identifier(spark):
+    found = profile.raw_profile(spark.createDataFrame(ROWS, RAW_SCHEMA))
+    assert "Expand" not in _plan(found)
+    row = found.first()
+    assert (row.total_rows, row.distinct_encounter_ids, row.distinct_patient_ids) == (22, 16, 8)

@@ -33,13 +33,16 @@ MISSING_ORDER = (
 )
 
 
-def count_columns():
-    """Row count and exact distinct raw identifiers (case and spaces as written)."""
-    return [
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_distinct("encounter_id").alias("distinct_encounter_ids"),
-        F.count_distinct("patient_id").alias("distinct_patient_ids"),
-    ]
+def _with_distinct_ids(counts: DataFrame, raw: DataFrame) -> DataFrame:
+    """``counts`` (one row, ``total_rows`` first) with the exact distinct raw identifiers, case and spaces as written.
+
+    Each identifier is counted by itself. Counted together, every task would hold a row of all counts for each
+    identifier it meets.
+    """
+    others = [c for c in counts.columns if c != "total_rows"]
+    for name in ("encounter_id", "patient_id"):
+        counts = counts.crossJoin(raw.agg(F.count_distinct(name).alias(f"distinct_{name}s")))
+    return counts.select("total_rows", "distinct_encounter_ids", "distinct_patient_ids", *others)
 
 
 def missing_columns():
@@ -56,7 +59,7 @@ def missing_columns():
 
 def profile_counts(raw: DataFrame) -> DataFrame:
     """One row: total rows, distinct raw encounter IDs, distinct raw patient IDs."""
-    return raw.agg(*count_columns())
+    return _with_distinct_ids(raw.agg(F.count(F.lit(1)).alias("total_rows")), raw)
 
 
 def profile_missing(raw: DataFrame) -> DataFrame:
@@ -65,8 +68,8 @@ def profile_missing(raw: DataFrame) -> DataFrame:
 
 
 def raw_profile(raw: DataFrame) -> DataFrame:
-    """Counts and missing values in one scan and one aggregation."""
-    return raw.agg(*count_columns(), *missing_columns())
+    """Counts and missing values in one row."""
+    return _with_distinct_ids(raw.agg(F.count(F.lit(1)).alias("total_rows"), *missing_columns()), raw)
 
 
 def date_parse_failures(parsed: DataFrame) -> DataFrame:
