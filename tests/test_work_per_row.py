@@ -8,6 +8,7 @@ from tests.fixture_rows import RAW_SCHEMA, ROWS
 from wardline.functions.text import SPACE_SEPARATORS, strip_spaces
 from wardline.operators import dedup, profile, standardise
 from wardline.operators.standardise import RAW_ORDER
+from wardline.plans import merged_silver
 from wardline.schema import BUSINESS_KEYS
 
 
@@ -40,3 +41,16 @@ def test_profile_holds_no_counts_for_each_identifier(spark):
     assert "Expand" not in _plan(found)
     row = found.first()
     assert (row.total_rows, row.distinct_encounter_ids, row.distinct_patient_ids) == (22, 16, 8)
+
+
+def test_merge_keeps_the_raw_order_of_rows_without_an_id_only(spark, scratch_dir, data_dir, monkeypatch):
+    from wardline import jobs
+
+    stored = []
+    monkeypatch.setattr(merged_silver, "materialise", lambda df, name: stored.append(df) or df)
+    store = merged_silver.MergedSilver(spark, scratch_dir, jobs.code_map(spark, f"{data_dir}/sf0.001"))
+    for merge in ("first", "second"):
+        store.apply(spark.createDataFrame(ROWS, RAW_SCHEMA), merge)
+    ordered = [df for df in stored if RAW_ORDER in df.columns]
+    assert ordered and all(df.filter("encounter_id IS NOT NULL").isEmpty() for df in ordered)
+    assert store.silver().count() == 17

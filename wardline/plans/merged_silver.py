@@ -55,6 +55,10 @@ def _matches(row: DataFrame, columns: tuple[str, ...]) -> tuple[DataFrame, Colum
     return renamed, match
 
 
+def _months(rows: DataFrame) -> list[datetime.date | None]:
+    return [row[0] for row in rows.select(F.trunc("encounter_date", "month")).distinct().collect()]
+
+
 class MergedSilver:
     """Silver under ``root``, merged from batches of raw rows that all share one schema."""
 
@@ -80,31 +84,30 @@ class MergedSilver:
         raw = raw_with_arrival(raw)
 
         business = CleaningRun(raw, self.vocab).business.withColumn("batch", batch_of(F.col(f"{RAW_ORDER}.{LOADED_AT}")))
-        rows = materialise(business.groupBy(*BUSINESS_KEYS, "batch").agg(F.min(RAW_ORDER).alias(RAW_ORDER)), "arrivals")
-        months = [row[0] for row in rows.select(F.trunc("encounter_date", "month")).distinct().collect()]
-        self._write(self._new_identified(rows, months), "identified", generation, number)
-        self._write(self._changed_unidentified(rows, months), "unidentified", generation, number)
+        # Only rows without an ID are numbered in raw order; the others, by far the most, travel without that wide key.
+        identified = business.filter("encounter_id IS NOT NULL").groupBy(*BUSINESS_KEYS).agg(F.min("batch").alias("batch"))
+        self._write(self._new_identified(identified) if merges else identified, "identified", generation, number)
+        unidentified = business.filter("encounter_id IS NULL").groupBy(*BUSINESS_KEYS, "batch").agg(F.min(RAW_ORDER).alias(RAW_ORDER))
+        self._write(self._changed_unidentified(materialise(unidentified, "arrivals")), "unidentified", generation, number)
         self._write_daily(generation, number)
 
         counts = raw.groupBy(batch_of(F.col(LOADED_AT)).alias("batch")).agg(F.count(F.lit(1)).alias("raw_rows"))
         labels = F.lit(number).alias("merge"), F.lit(generation).alias("generation"), F.lit(merge_id).alias("merge_id")
         self._log(counts.select(*labels, "batch", "raw_rows"))
 
-    def _new_identified(self, rows: DataFrame, months: list) -> DataFrame:
-        """Rows with an ID that silver doesn't hold yet, with the batch that brought them."""
-        arriving = rows.filter(F.col("encounter_id").isNotNull()).select(*BUSINESS_KEYS, "batch")
-        known = self._read("identified", "batch bigint", months)
-        if known is not None:
-            # Stored rows of other patient-days are left out first, so a few late rows shuffle little of a large month.
-            days, match = _matches(arriving.select(*_DAY).distinct(), _DAY)
-            arriving = arriving.unionByName(known.withColumn("batch", F.lit(0).cast("bigint")).join(days, match, "left_semi"))
+    def _new_identified(self, arriving: DataFrame) -> DataFrame:
+        """The arriving rows with an ID that silver doesn't hold yet, with the batch that brought them."""
+        arriving = materialise(arriving, "arrivals")
+        known = self._read("identified", "batch bigint", _months(arriving))
+        # Stored rows of other patient-days are left out first, so a few late rows shuffle little of a large month.
+        days, match = _matches(arriving.select(*_DAY).distinct(), _DAY)
+        arriving = arriving.unionByName(known.withColumn("batch", F.lit(0).cast("bigint")).join(days, match, "left_semi"))
         return arriving.groupBy(*BUSINESS_KEYS).agg(F.min("batch").alias("batch")).filter("batch > 0")
 
-    def _changed_unidentified(self, rows: DataFrame, months: list) -> DataFrame:
+    def _changed_unidentified(self, arriving: DataFrame) -> DataFrame:
         """New versions of rows without an ID, on the patient-days that the batches touch."""
-        arriving = rows.filter(F.col("encounter_id").isNull())
         touched, match = _matches(arriving.groupBy(*_DAY).agg(F.collect_set("batch").alias("_batches")), _DAY)
-        known = self._newest(months, rows.schema[RAW_ORDER].dataType.simpleString())
+        known = self._newest(_months(arriving), arriving.schema[RAW_ORDER].dataType.simpleString())
         if known is None:
             known = arriving.limit(0).withColumn("encounter_id_clean", F.lit(None).cast("string"))
         known = materialise(known.withColumn("batch", F.lit(0).cast("bigint")).join(touched, match, "left_semi"), "known-days")
