@@ -96,3 +96,84 @@ def _number(batch, before, keys, lag, ffill, first):
     for name, out in first:
         columns[out] = pc.take(with_tail(name, out), pa.array(group_start)).slice(skip)
     return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+
+#: Stands for the discharge day of a stay that does not exist.
+NO_STAY = np.iinfo(np.int32).min
+PARTITION = "_partition"
+
+
+def _previous_discharges(batch, before, states):
+    """Whether each stay stands in each of ``states``, and the discharge day of the patient's stay before it there.
+
+    Stays come sorted by patient and history order. ``before`` is the patient and the last discharge day per state
+    ahead of this batch, if any; the third result is the same after it.
+    """
+    n = batch.num_rows
+    patients = batch.column("patient_id")
+    discharged = batch.column("discharge_date").cast(pa.int32()).to_numpy(zero_copy_only=False)
+    since = batch.column("valid_from").to_numpy(zero_copy_only=False)[:, None]
+    until = pc.fill_null(batch.column("valid_to"), np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)[:, None]
+    stands = (since <= states) & (states < until)
+
+    start = np.ones(n, dtype=bool)
+    start[0] = before is None or before[0] != patients[0].as_py()
+    if n > 1:
+        start[1:] = ~_same_as_previous(patients)
+    rows = np.arange(n)
+    first = np.maximum.accumulate(np.where(start, rows, 0))[:, None]
+    continued = (np.cumsum(start) == 0)[:, None]
+    ahead = before[1] if before is not None else NO_STAY
+
+    latest = np.maximum.accumulate(np.where(stands, rows[:, None], -1), axis=0)
+
+    def day(row, first, continued):
+        return np.where(row >= first, discharged[np.maximum(row, 0)], np.where(continued, ahead, NO_STAY))
+
+    previous = np.vstack([np.full((1, len(states)), -1), latest[:-1]])
+    after = patients[n - 1].as_py(), day(latest[-1], first[-1], continued[-1])
+    return stands, day(previous, first, continued), after
+
+
+def last_discharges(batches, states):
+    """One row for a sorted partition: its first and last patient, and the latter's last discharge day per state."""
+    after = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        if after is None:
+            number, opening = batch.column(PARTITION)[0].as_py(), batch.column("patient_id")[0].as_py()
+        after = _previous_discharges(batch, after, states)[2]
+    if after is not None:
+        columns = [[number], [opening], [after[0]], [after[1].tolist()]]
+        types = [pa.int32(), pa.string(), pa.string(), pa.list_(pa.int32())]
+        names = [PARTITION, "first_patient", "last_patient", "discharged"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+
+def flag_changes(batches, states, carried, days):
+    """The readmission flag of each stay in the first state that has it, and whenever it differs from the state before.
+
+    ``carried`` holds, per partition, what precedes its first stay.
+    """
+    before = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        if before is None:
+            before = carried.get(batch.column(PARTITION)[0].as_py())
+        stands, previous, before = _previous_discharges(batch, before, states)
+        admitted = batch.column("admission_date").cast(pa.int32()).to_numpy(zero_copy_only=False)[:, None]
+        gap = admitted.astype(np.int64) - previous
+        flags = (previous != NO_STAY) & (gap >= 0) & (gap <= days)
+        stood = np.hstack([np.zeros((len(stands), 1), dtype=bool), stands[:, :-1]])
+        flagged = np.hstack([np.zeros((len(flags), 1), dtype=bool), flags[:, :-1]])
+        row, state = np.nonzero(stands & (~stood | (flags != flagged)))
+        chosen, known = batch.take(pa.array(row)), stood[row, state]
+        previous = previous[row, state]
+        columns = {name: chosen.column(name) for name in chosen.schema.names if name != PARTITION}
+        columns["previous_discharge_date"] = pa.array(previous, pa.int32(), mask=previous == NO_STAY).cast(pa.date32())
+        columns["is_30d_readmission"] = pa.array(flags[row, state].astype(np.int32))
+        columns["batch"] = pa.array(states[state])
+        columns["flag_before"] = pa.array(flagged[row, state].astype(np.int32), mask=~known)
+        yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))

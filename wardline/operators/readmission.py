@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StructType
 
+from wardline.operators import _arrow_kernels as kernels
 from wardline.operators.sequencing import sequence_within
 from wardline.schema import READMISSION_DAYS
+from wardline.session import materialise
 
 HISTORY_SEQ = "history_seq"
 
@@ -61,6 +65,40 @@ def readmission_flags(gold: DataFrame, days: int = READMISSION_DAYS, by: Sequenc
     )
 
 
+def readmission_flag_changes(stays: DataFrame, states: Sequence[int], days: int = READMISSION_DAYS) -> DataFrame:
+    """The flags of :func:`readmission_flags` in many states of a table at once, each only where it is new or has changed.
+
+    A stay stands in the states from ``valid_from`` on and before ``valid_to`` (null: all later ones); ``states`` are
+    ascending. Gives each stay with its flag in the first state that has it, where ``flag_before`` is null, and in every
+    state where its flag differs from ``flag_before``, that in the state before. ``batch`` names the state.
+
+    Every history is sorted and read once, whatever the number of states: the only thing to remember on the way is the last
+    discharge in each state. One such row per partition is collected, to continue histories that cross partitions.
+    """
+    first = ("patient_id", *HISTORY_ORDER)
+    order = [F.col(c).asc_nulls_last() for c in (*first, *(c for c in stays.columns if c not in first))]
+    ranged = stays.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialise(ranged.withColumn(kernels.PARTITION, F.spark_partition_id()), "sorted-stays")
+    numbers = np.array(states, dtype=np.int64)
+
+    ends = f"{kernels.PARTITION} int, first_patient string, last_patient string, discharged array<int>"
+    carried, before = {}, None
+    for number, first, last, discharged in sorted(
+        ranged.mapInArrow(lambda batches: kernels.last_discharges(batches, numbers), ends).collect(), key=lambda row: row[0]
+    ):
+        discharged = np.array(discharged, dtype=np.int32)
+        if before is not None:
+            carried[number] = before
+            if before[0] == first == last:
+                discharged = np.where(discharged == kernels.NO_STAY, before[1], discharged)
+        before = last, discharged
+
+    schema = StructType([field for field in ranged.schema if field.name != kernels.PARTITION])
+    schema = schema.add("previous_discharge_date", DateType()).add("is_30d_readmission", IntegerType())
+    schema = schema.add("batch", LongType()).add("flag_before", IntegerType())
+    return ranged.mapInArrow(lambda batches: kernels.flag_changes(batches, numbers, carried, days), schema)
+
+
 def readmission_pairs(flags: DataFrame) -> DataFrame:
     """Every readmission with the stay it followed."""
     return flags.filter(F.col("is_30d_readmission") == 1).select(

@@ -85,22 +85,20 @@ class PublishedFigures:
     def _changed_flags(self, history: DataFrame, done: int, batches: list[int]) -> DataFrame:
         """New and changed flags after each of ``batches``, with the flag before (null for a new stay)."""
         stays = readmission.eligible_stays(publish_gold(history, self.start, self.end))
-        # A patient's flags can change only with a batch that brings or renames one of the patient's stays.
-        touched = stays.filter(F.col("valid_from") > done).groupBy(F.col("patient_id").alias("_patient"))
-        touched = touched.agg(F.collect_set("valid_from").alias("_batches"))
-        same_patient = F.col("patient_id").eqNullSafe(F.col("_patient"))
-        current = lambda batch: (batch >= F.col("valid_from")) & (F.col("valid_to").isNull() | (batch < F.col("valid_to")))
-        states = stays.join(touched, same_patient).withColumn("batch", F.explode(F.filter("_batches", current)))
-        flagged = readmission.readmission_flags(states.drop("_patient", "_batches"), by=["batch"])
-
-        columns = [*SILVER_COLUMNS, "source_encounter_id", "previous_discharge_date", "is_30d_readmission", "batch"]
-        known = self._read("flags", _FLAGS).filter(F.col("batch") <= done).select(*columns)
-        known = known.join(touched, same_patient, "left_semi")
+        stays = stays.withColumn("length_of_stay_days", F.col("length_of_stay_days").cast("int"))
+        stays = stays.select(*SILVER_COLUMNS, "source_encounter_id", "valid_from", "valid_to")
+        if done:
+            # A patient's flags can change only with a batch that brings or renames one of the patient's stays.
+            touched = stays.filter(F.col("valid_from") > done).select(F.col("patient_id").alias("_patient")).distinct()
+            stays = stays.join(touched, F.col("patient_id").eqNullSafe(F.col("_patient")), "left_semi")
+        changes = readmission.readmission_flag_changes(stays, [done, *batches]).drop("valid_from", "valid_to")
+        identified = changes.filter("source_encounter_id IS NOT NULL")
+        # Only stays without an ID of their own are renamed. Each name's first flag follows on the last flag of the name before.
         # One row for each batch at most, so these groups stay small.
         before = F.lag("is_30d_readmission").over(Window.partitionBy(*_STAY).orderBy("batch"))
-        flagged = flagged.select(*columns).withColumn("length_of_stay_days", F.col("length_of_stay_days").cast("int"))
-        versions = flagged.unionByName(known).withColumn("flag_before", before)
-        return versions.filter((F.col("batch") > done) & ~F.col("flag_before").eqNullSafe(F.col("is_30d_readmission")))
+        named = changes.filter("source_encounter_id IS NULL").withColumn("flag_before", before)
+        changed = ~F.col("flag_before").eqNullSafe(F.col("is_30d_readmission"))
+        return identified.unionByName(named).filter((F.col("batch") > done) & changed)
 
     def _kpis(self, batches: list[int]) -> DataFrame:
         """KPI rows as of each of ``batches``, from the stored counts and flags."""
