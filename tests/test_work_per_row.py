@@ -54,3 +54,18 @@ def test_merge_keeps_the_raw_order_of_rows_without_an_id_only(spark, scratch_dir
     ordered = [df for df in stored if RAW_ORDER in df.columns]
     assert ordered and all(df.filter("encounter_id IS NOT NULL").isEmpty() for df in ordered)
     assert store.silver().count() == 17
+
+
+def test_merge_writes_rows_where_they_were_compared(spark, scratch_dir, data_dir, monkeypatch):
+    from wardline import jobs
+
+    moved = []
+    kind = type(spark.range(0))
+    hint = kind.hint
+    monkeypatch.setattr(kind, "hint", lambda df, name, *columns: moved.append(name) or hint(df, name, *columns))
+    store = merged_silver.MergedSilver(spark, scratch_dir, jobs.code_map(spark, f"{data_dir}/sf0.001"))
+    store.apply(spark.createDataFrame(ROWS, RAW_SCHEMA), "first")
+    assert not moved
+    store.compact()
+    assert moved == ["rebalance", "rebalance"]
+    assert store.silver().count() == 17

@@ -144,12 +144,14 @@ class MergedSilver:
         order = self._stored_schema("unidentified")[RAW_ORDER].dataType.simpleString()
         unidentified = f"batch bigint, encounter_id_clean string, change string, {RAW_ORDER} {order}"
         for table, columns in (("identified", "batch bigint"), ("unidentified", unidentified)):
-            self._write(self._read(table, columns).drop(MONTH), table, last.generation + 1, last.merge)
+            # Gathered by month, which moves every row once more, but leaves few files.
+            rows = self._read(table, columns).hint("rebalance", MONTH).drop(MONTH)
+            self._write(rows, table, last.generation + 1, last.merge)
         row = (last.merge, last.generation + 1, f"compaction-{last.generation + 1}", last.batch, 0)
         self._log(self.spark.createDataFrame([row], _MERGES))
 
     def _write(self, rows: DataFrame, table: str, generation: int, merge: int) -> None:
-        rows = rows.withColumn(MONTH, F.trunc("encounter_date", "month")).hint("rebalance", MONTH)
+        rows = rows.withColumn(MONTH, F.trunc("encounter_date", "month"))
         rows.write.mode("overwrite").partitionBy(MONTH).parquet(f"{self.root}/{table}/generation={generation}/merge={merge}")
 
     def _write_daily(self, generation: int, merge: int) -> None:
