@@ -69,3 +69,19 @@ def test_merge_writes_rows_where_they_were_compared(spark, scratch_dir, data_dir
     store.compact()
     assert moved == ["rebalance", "rebalance"]
     assert store.silver().count() == 17
+
+
+def test_merge_moves_only_fingerprints_of_stored_rows(spark, scratch_dir, data_dir, monkeypatch):
+    from wardline import jobs
+
+    written = {}
+    write = merged_silver.MergedSilver._write
+    monkeypatch.setattr(
+        merged_silver.MergedSilver, "_write", lambda self, rows, table, *labels: written.update({table: rows}) or write(self, rows, table, *labels)
+    )
+    store = merged_silver.MergedSilver(spark, scratch_dir, jobs.code_map(spark, f"{data_dir}/sf0.001"))
+    store.apply(spark.createDataFrame(ROWS[:12], RAW_SCHEMA), "first")
+    store.apply(spark.createDataFrame(ROWS, RAW_SCHEMA), "second")
+    stored = _plan(written["identified"]).split("LeftAnti")[1].split("Project [")
+    assert any(line.startswith("xxhash64(") and line.count(" AS ") == 2 for line in stored)
+    assert store.silver().count() == 17

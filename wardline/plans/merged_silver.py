@@ -55,6 +55,12 @@ def _matches(row: DataFrame, columns: tuple[str, ...]) -> tuple[DataFrame, Colum
     return renamed, match
 
 
+def _fingerprint() -> list[Column]:
+    """The business keys as 128 bits. Hashing skips nulls, so which keys are null is hashed as well."""
+    keys = [part for c in BUSINESS_KEYS for part in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(F.lit(seed), *keys).alias(f"_fingerprint{seed}") for seed in (0, 1)]
+
+
 def _months(rows: DataFrame) -> list[datetime.date | None]:
     return [row[0] for row in rows.select(F.trunc("encounter_date", "month")).distinct().collect()]
 
@@ -96,13 +102,13 @@ class MergedSilver:
         self._log(counts.select(*labels, "batch", "raw_rows"))
 
     def _new_identified(self, arriving: DataFrame) -> DataFrame:
-        """The arriving rows with an ID that silver doesn't hold yet, with the batch that brought them."""
+        """The arriving rows with an ID that silver doesn't hold yet, with the batch that brought them.
+
+        Stored rows are only looked up, so just their fingerprints are moved to the arriving rows.
+        """
         arriving = materialise(arriving, "arrivals")
-        known = self._read("identified", "batch bigint", _months(arriving))
-        # Stored rows of other patient-days are left out first, so a few late rows shuffle little of a large month.
-        days, match = _matches(arriving.select(*_DAY).distinct(), _DAY)
-        arriving = arriving.unionByName(known.withColumn("batch", F.lit(0).cast("bigint")).join(days, match, "left_semi"))
-        return arriving.groupBy(*BUSINESS_KEYS).agg(F.min("batch").alias("batch")).filter("batch > 0")
+        known = self._read("identified", "batch bigint", _months(arriving)).select(*_fingerprint())
+        return arriving.select("*", *_fingerprint()).join(known, known.columns, "left_anti").drop(*known.columns)
 
     def _changed_unidentified(self, arriving: DataFrame) -> DataFrame:
         """New versions of rows without an ID, on the patient-days that the batches touch."""
