@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.fixture_rows import RAW_SCHEMA, ROWS
+from wardline.functions.dates import parse_dmy
 from wardline.functions.text import SPACE_SEPARATORS, strip_spaces
 from wardline.operators import dedup, profile, standardise
 from wardline.operators.standardise import RAW_ORDER
@@ -85,3 +86,13 @@ def test_merge_moves_only_fingerprints_of_stored_rows(spark, scratch_dir, data_d
     stored = _plan(written["identified"]).split("LeftAnti")[1].split("Project [")
     assert any(line.startswith("xxhash64(") and line.count(" AS ") == 2 for line in stored)
     assert store.silver().count() == 17
+
+
+def test_dates_of_ten_characters_equal_those_parsed_by_pattern(spark):
+    numbers = spark.range(0, 40).select(F.lpad(F.col("id").cast("string"), 2, "0").alias("n"))
+    years = spark.range(1).select(F.explode(F.array(*(F.lit(y) for y in ("0000", "0001", "1582", "1900", "2000", "2023", "2024", "9999")))).alias("y"))
+    texts = numbers.crossJoin(numbers.withColumnRenamed("n", "m")).crossJoin(years).select(F.concat_ws("-", "n", "m", "y").alias("t"))
+    both = texts.select(parse_dmy(F.col("t")).alias("got"), F.try_to_date("t", "d-M-y").alias("want"))
+    assert both.filter(~F.col("got").eqNullSafe(F.col("want"))).isEmpty()
+    assert both.filter("got IS NOT NULL").count() == 8 * 365 + 3
+    assert "cast(concat_ws(" in _plan(both)
